@@ -89,7 +89,8 @@ def global_position(df: DataFrame, order_by: list[str], name: str = "position",
     tagged = df.withColumn("_rng", _range_of(cols, bounds, dtypes) if bounds else F.lit(0))
     inside = Window.partitionBy("_rng").orderBy(*order_by)
     ranked = tagged.withColumn("_r", F.row_number().over(inside))
-    counts = tagged.groupBy("_rng").agg(F.count(F.lit(1)).alias("_cnt"))
+    # Counted from the numbered rows, which are already partitioned by range.
+    counts = ranked.groupBy("_rng").agg(F.max("_r").alias("_cnt"))
     before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
     # One row per range: bounded by ``ranges``.
@@ -111,7 +112,7 @@ def position_within(df: DataFrame, group_by: list, order_col: str, name: str = "
     keyed = df.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(*group_by, "_chunk").orderBy(order_col)
     ranked = keyed.withColumn("_r", F.row_number().over(in_chunk))
-    counts = keyed.groupBy(*group_by, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = ranked.groupBy(*group_by, "_chunk").agg(F.max("_r").alias("_cnt"))
     earlier = Window.partitionBy(*group_by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_by, "_chunk", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off"))
     joined = ranked.join(offsets, list(group_by) + ["_chunk"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslab.operators.ordering import global_position, position_within
-from presslab.session import scratch_path
+from presslab.session import checkpoint_root, scratch_path
 from presslab.sources.tables import read_table
 
 RATING_COLS = ["user_id", "movie_id", "rating", "rated_at"]
@@ -84,7 +84,10 @@ def write_split_sets(splits: DataFrame, out_dir: str, name_col: str = "split_nam
 # ---------------------------------------------------------------- jobs
 
 def kfold_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    k = kfold_split(read_table(spark, data_dir, "ratings"))
+    checkpoint_root(spark)
+    # Checkpointed (to the shared checkpoint folder) so writing the sets and
+    # returning the rows do not compute the split twice.
+    k = kfold_split(read_table(spark, data_dir, "ratings")).checkpoint()
     out = out_dir or scratch_path(spark, "kfold")
     write_split_sets(k.withColumn("split_name", F.concat(F.lit("u"), F.col("fold").cast("string"))),
                      out, "split_name", "split")
@@ -96,7 +99,8 @@ def per_user_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    splits = rating_splits(read_table(spark, data_dir, "ratings"))
+    checkpoint_root(spark)
+    splits = rating_splits(read_table(spark, data_dir, "ratings")).checkpoint()
     out = out_dir or scratch_path(spark, "rating-splits")
     write_split_sets(splits, out)
     return splits.select("split_name", "rating_id", "role")
