@@ -215,6 +215,28 @@ def sample_articles(articles: DataFrame, n: int = 1, seed: int = 7) -> DataFrame
     return sample_exact(articles, n, seed, "article_id")
 
 
+def repeated_articles(articles: DataFrame) -> DataFrame:
+    """Groups of articles saved more than once under different ids.
+
+    Articles are the same when title, content, breadcrumb and date are all equal
+    (nulls equal to nulls).  One row per group of two or more: the first id, the
+    number of copies and the title.  Grouping is a partial aggregation on the
+    exact values, so a very large group still costs one row per task.
+    """
+    keys = ["title", "content", "category", DATE]
+    groups = articles.groupBy(*keys).agg(F.min("article_id").alias("first_article_id"),
+                                         F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1).select("first_article_id", "copies", "title")
+
+
+def category_monthly_counts(articles: DataFrame) -> DataFrame:
+    """Articles per calendar month and top-level breadcrumb element (null for an empty one)."""
+    dated = articles.where(F.col(DATE).isNotNull())
+    return (dated.groupBy(F.trunc(F.to_date(DATE), "month").alias("month"),
+                          F.try_element_at("category", F.lit(1)).alias("section"))
+            .agg(F.count(F.lit(1)).alias("article_count")))
+
+
 # ---------------------------------------------------------------- whole reports
 # The three report jobs gather several statistics into one long table
 # (section, item, value) so that a single DataFrame carries the whole report.
@@ -311,6 +333,8 @@ def sample_articles_job(spark, data_dir): return sample_articles(_articles(spark
 def collection_report_job(spark, data_dir): return collection_report(_articles(spark, data_dir))
 def bonus_report_job(spark, data_dir): return bonus_report(_articles(spark, data_dir))
 def chart_series_job(spark, data_dir): return chart_series(_articles(spark, data_dir))
+def repeated_articles_job(spark, data_dir): return repeated_articles(_articles(spark, data_dir))
+def category_monthly_counts_job(spark, data_dir): return category_monthly_counts(_articles(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -468,3 +492,13 @@ UNION ALL
 SELECT * FROM (SELECT 'quietest' AS kind, y || '-' || mo AS month, article_count FROM m
                ORDER BY article_count, y, mo LIMIT 1)
 """
+
+REPEATED_ARTICLES_SQL = """
+SELECT min(article_id) AS first_article_id, count(*) AS copies, title FROM articles
+GROUP BY title, content, category, formatted_created_date HAVING count(*) > 1
+"""
+
+CATEGORY_MONTHLY_COUNTS_SQL = """
+SELECT date_trunc('month', formatted_created_date)::DATE AS month, category[1] AS section, count(*) AS article_count
+FROM articles WHERE formatted_created_date IS NOT NULL GROUP BY 1, 2
+"""

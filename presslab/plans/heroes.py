@@ -43,6 +43,11 @@ def least_connected(degrees: DataFrame, names: DataFrame) -> DataFrame:
             .join(names, "hero_id").select("hero_id", "name", "connections"))
 
 
+def degree_distribution(degrees: DataFrame) -> DataFrame:
+    """Number of heroes per co-appearance count: the spread behind the most and least connected."""
+    return degrees.groupBy("connections").agg(F.count(F.lit(1)).alias("heroes"))
+
+
 def _inputs(spark, data_dir):
     return hero_degrees(read_table(spark, data_dir, "hero_lines")), read_table(spark, data_dir, "hero_names")
 
@@ -51,6 +56,10 @@ def hero_degrees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_degrees(read_table(spark, data_dir, "hero_lines"))
 
 
+def degree_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return degree_distribution(read_table(spark, data_dir, "hero_lines").transform(hero_degrees))
+
+
 def most_connected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_connected(*_inputs(spark, data_dir))
 
@@ -86,3 +95,5 @@ LEAST_CONNECTED_SQL = _DEGREES + """
 SELECT d.hero_id, n.name, d.connections FROM d JOIN hero_names n USING (hero_id)
 WHERE connections = (SELECT min(connections) FROM d WHERE connections > 0)
 """
+
+DEGREE_DISTRIBUTION_SQL = _DEGREES + "SELECT connections, count(*) AS heroes FROM d GROUP BY connections"

@@ -125,3 +125,18 @@ SELECT n.rating_id, n.user_id, n.number,
        CASE WHEN c.k IS NOT NULL AND c.k <= 100000 THEN 'test' ELSE 'base' END AS split
 FROM n LEFT JOIN c USING (rating_id)
 """
+
+RATING_SPLITS_SQL = """
+WITH p AS (SELECT rating_id, user_id, row_number() OVER (ORDER BY rating_id) - 1 AS p,
+                  count(*) OVER () AS n FROM ratings),
+     b AS (SELECT rating_id, user_id, (floor(5 * p / n) + 1)::INT AS block FROM p),
+     f AS (SELECT unnest(range(1, 6))::INT AS fold),
+     nr AS (SELECT rating_id, row_number() OVER (PARTITION BY user_id ORDER BY rating_id) AS number FROM ratings),
+     ca AS (SELECT rating_id, row_number() OVER (ORDER BY rating_id) AS k FROM nr WHERE number BETWEEN 1 AND 10),
+     cb AS (SELECT rating_id, row_number() OVER (ORDER BY rating_id) AS k FROM nr WHERE number BETWEEN 11 AND 20)
+SELECT 'u' || fold AS split_name, rating_id, CASE WHEN block = fold THEN 'test' ELSE 'base' END AS role FROM b, f
+UNION ALL
+SELECT 'ua', nr.rating_id, CASE WHEN ca.k <= 100000 THEN 'test' ELSE 'base' END FROM nr LEFT JOIN ca USING (rating_id)
+UNION ALL
+SELECT 'ub', nr.rating_id, CASE WHEN cb.k <= 100000 THEN 'test' ELSE 'base' END FROM nr LEFT JOIN cb USING (rating_id)
+"""

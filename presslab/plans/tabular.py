@@ -49,6 +49,19 @@ def station_extremes(readings: DataFrame, entry_type: str = "TMAX", extreme: str
     return rows.groupBy("station_id").agg(agg(F.col("value") * F.lit(scale)).alias(f"{extreme}_temp"))
 
 
+def station_yearly_extremes(readings: DataFrame, scale: float = 0.1) -> DataFrame:
+    """Per station and year: the highest maximum and the lowest minimum temperature, in degrees.
+
+    One scan feeds both conditional aggregates; the sentinel -9999 is not treated specially.
+    """
+    rows = readings.where(F.col("value").isNotNull())
+    year = (F.col("obs_date") / 10000).cast("int")
+    return rows.groupBy("station_id", year.alias("year")).agg(
+        F.max(F.when(F.col("entry_type").contains("TMAX"), F.col("value") * F.lit(scale))).alias("max_temp"),
+        F.min(F.when(F.col("entry_type").contains("TMIN"), F.col("value") * F.lit(scale))).alias("min_temp"),
+    ).where(F.col("max_temp").isNotNull() | F.col("min_temp").isNotNull())
+
+
 def customer_spend(orders: DataFrame, customer_col: str = "o_custkey",
                    amount_col: str = "o_totalprice") -> DataFrame:
     """Exact decimal total per customer, rounded half away from zero to cents, largest first.
@@ -89,6 +102,10 @@ def station_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_extremes(read_table(spark, data_dir, "readings"))
 
 
+def station_yearly_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_yearly_extremes(read_table(spark, data_dir, "readings"))
+
+
 def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "orders"))
 
@@ -117,3 +134,12 @@ SELECT o_custkey AS customer_id,
        round(sum(CAST(CAST(o_totalprice AS VARCHAR) AS DECIMAL(28, 10))), 2)::DOUBLE AS total_spent
 FROM orders WHERE o_totalprice IS NOT NULL GROUP BY o_custkey
 """
+
+STATION_YEARLY_EXTREMES_SQL = """
+SELECT station_id, (obs_date // 10000)::INT AS year,
+       max(CASE WHEN contains(entry_type, 'TMAX') THEN value * 0.1 END) AS max_temp,
+       min(CASE WHEN contains(entry_type, 'TMIN') THEN value * 0.1 END) AS min_temp
+FROM readings WHERE value IS NOT NULL GROUP BY 1, 2
+HAVING max(CASE WHEN contains(entry_type, 'TMAX') THEN value END) IS NOT NULL
+    OR min(CASE WHEN contains(entry_type, 'TMIN') THEN value END) IS NOT NULL
+"""

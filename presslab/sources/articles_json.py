@@ -139,3 +139,7 @@ def export_articles_json_job(spark: SparkSession, data_dir: str, folder: str | N
     from presslab.sources.tables import read_table
     return export_articles(spark, read_table(spark, data_dir, "articles"),
                            folder or scratch_path(spark, "article-export"))
+
+
+# The export must give back exactly the collection's rows.
+EXPORT_ARTICLES_JSON_SQL = "SELECT * FROM articles"

@@ -25,6 +25,8 @@ CASES = [
     (A.top_keyword_articles, A.TOP_KEYWORD_ARTICLES_SQL),
     (A.shortest_longest_article, A.SHORTEST_LONGEST_ARTICLE_SQL),
     (A.busiest_quietest_month, A.BUSIEST_QUIETEST_MONTH_SQL),
+    (A.repeated_articles, A.REPEATED_ARTICLES_SQL),
+    (A.category_monthly_counts, A.CATEGORY_MONTHLY_COUNTS_SQL),
 ]
 
 

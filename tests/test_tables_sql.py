@@ -16,6 +16,8 @@ CASES = [
     ("hero_degrees", H.hero_degrees_job, H.HERO_DEGREES_SQL, ["hero_lines"]),
     ("most_connected", H.most_connected_job, H.MOST_CONNECTED_SQL, ["hero_lines", "hero_names"]),
     ("heroes_with_degree", H.heroes_with_degree_job, H.HEROES_WITH_DEGREE_SQL, ["hero_lines", "hero_names"]),
+    ("hero_degree_distribution", H.degree_distribution_job, H.DEGREE_DISTRIBUTION_SQL, ["hero_lines"]),
+    ("station_yearly_extremes", T.station_yearly_extremes_job, T.STATION_YEARLY_EXTREMES_SQL, ["readings"]),
     ("least_connected", H.least_connected_job, H.LEAST_CONNECTED_SQL, ["hero_lines", "hero_names"]),
     ("cast_of_movie", G.cast_of_movie_job, G.CAST_OF_MOVIE_SQL, ["graph_nodes", "graph_edges"]),
     ("films_of_person", G.films_of_person_job, G.FILMS_OF_PERSON_SQL, ["graph_nodes", "graph_edges"]),
