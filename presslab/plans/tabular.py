@@ -93,9 +93,16 @@ def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram(read_table(spark, data_dir, "ratings"))
 
 
-def top_rated_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_movies_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank once, write the ten rows as CSV and return them.
+
+    The ranking is a top-k, so its ten rows are the only data brought to the driver.
+    """
+    from presslab.session import scratch_path
     result = top_rated_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
-    return result
+    rows = spark.createDataFrame(result.collect(), result.schema)
+    rows.coalesce(1).write.mode("overwrite").option("header", "true").csv(out_dir or scratch_path(spark, "top-rated"))
+    return rows
 
 
 def station_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
