@@ -337,7 +337,7 @@ def repeated_articles_job(spark, data_dir): return repeated_articles(_articles(s
 def category_monthly_counts_job(spark, data_dir): return category_monthly_counts(_articles(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 # DuckDB statements over a view named ``articles`` that state what each
 # statistic returns; the tests compare the Spark jobs with them.
 

@@ -277,7 +277,7 @@ def merge_view_counter_job(spark: SparkSession, data_dir: str, out_dir: str | No
             .select(F.col("src").alias("person_id"), F.col("dst").alias("movie_id"), "edge_id", "count"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _ACTING = """
 WITH p AS (SELECT node_id AS person_id, name, born FROM graph_nodes WHERE list_contains(labels, 'Person')),

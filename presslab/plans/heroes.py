@@ -72,7 +72,7 @@ def least_connected_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_connected(*_inputs(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 _DEGREES = """
 WITH p AS (SELECT string_split(trim(line, ' '), ' ') AS parts FROM hero_lines WHERE trim(line, ' ') <> ''),

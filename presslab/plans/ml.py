@@ -143,7 +143,7 @@ def price_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 LABEL_DELAYS_SQL = """
 SELECT flight_id, Year, Month, DayofMonth, DayOfWeek, CRSDepTime, CRSArrTime, UniqueCarrier,

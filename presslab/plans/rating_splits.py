@@ -106,7 +106,7 @@ def rating_splits_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return splits.select("split_name", "rating_id", "role")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 KFOLD_SPLIT_SQL = """
 WITH p AS (SELECT *, row_number() OVER (ORDER BY rating_id) - 1 AS p, count(*) OVER () AS n FROM ratings),

@@ -117,7 +117,7 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "orders"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS rating_count FROM ratings GROUP BY rating ORDER BY rating"
 

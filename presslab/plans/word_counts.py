@@ -75,7 +75,7 @@ def initial_letter_counts_job(spark: SparkSession, data_dir: str, out_dir: str |
     return write_and_reload_counts(spark, initial_letter_counts(arts, "content"), out, "letter", "word_count")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 WORD_COUNT_FILES_SQL = r"""
 WITH t AS (SELECT unnest(regexp_extract_all(text, '[^\p{Z}\x09-\x0D\x1C-\x1F\x85]+')) AS word

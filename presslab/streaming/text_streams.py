@@ -80,7 +80,7 @@ def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | Non
     return latest_per_key(spark.read.parquet(paths.output), ["letter"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements of the results
 
 STREAM_WORD_COUNTS_SQL = r"""
 WITH l AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),

@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, op, sql):
+def test_matches_duckdb_statement(spark, data_root, folder, op, sql):
     d = f"{data_root}/{folder}"
     con = duck_connection(d, ["articles"])
     assert_same(op(read_table(spark, d, "articles")), con, sql)

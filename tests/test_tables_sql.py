@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,tables", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, tables):
+def test_job_matches_duckdb_statement(spark, data_root, folder, name, job, sql, tables):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), duck_connection(d, tables), sql)

@@ -1,4 +1,4 @@
-"""Tokenizers against Python references on invented text with the awkward cases."""
+"""Tokenizers against plain Python implementations on invented text with the awkward cases."""
 
 import re
 
