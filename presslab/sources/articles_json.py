@@ -121,7 +121,10 @@ def read_articles_json(spark: SparkSession, path: str, schema: str = ARTICLE_SCH
     parsed = pieces.withColumn("j", F.from_json(
         "record", schema + ", _corrupt string",
         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "timestampNTZFormat": TS_FORMAT}))
-    bad = F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~F.trim("record").startswith("{")
+    from presslab.sources.messages import text_kinds_ok
+    variant = F.try_parse_json("record")
+    bad = (F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~F.trim("record").startswith("{")
+           | variant.isNull() | ~text_kinds_ok(variant))
     names = [f.split()[0] for f in schema.split(", ")]
     records = parsed.where(~bad).select(*[F.col(f"j.{c}").alias(c) for c in names])
     rejects = parsed.where(bad).select("path", "pos", "record")

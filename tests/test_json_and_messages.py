@@ -79,12 +79,15 @@ def test_decode_messages(spark):
         None,
         '[{"title": "F"}]',
         '{"title": "\\u017dlutý k\\u016f\\u0148", "discussion_count": null}',
+        '{"title": 12}',
+        '{"category": ["a", 1]}',
+        '{"category": [], "content": null}',
     ]
     df = spark.createDataFrame([(0, i, dt.datetime(2024, 3, 4), p) for i, p in enumerate(payloads)],
                                "topic_partition int, msg_offset bigint, msg_ts timestamp_ntz, payload string")
     got = {r["msg_offset"]: r for r in decode_messages(df).collect()}
     assert [got[i]["valid"] for i in range(len(payloads))] == [True, True, False, False, False, False, False,
-                                                              False, True]
+                                                              False, True, False, False, True]
     assert got[0]["formatted_created_date"] == dt.datetime(2024, 3, 4, 8, 0, 20, 123456)
     assert got[0]["category"] == ["x"] and got[0]["discussion_count"] == 3
     assert got[1]["content"] is None and got[1]["title"] == "B"
