@@ -13,3 +13,14 @@ Modules:
 """
 
 __version__ = "0.1.0"
+
+# Functions that run on executors (page parsing, JSON splitting, stream state) are
+# pickled by value, so executors need no installed copy of this package.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except ImportError:
+    pass
