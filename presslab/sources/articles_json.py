@@ -37,9 +37,6 @@ def read_articles_jsonl(spark: SparkSession, path: str, schema: str = ARTICLE_SC
     return spark.read.schema(schema).option("timestampNTZFormat", TS_FORMAT).json(path)
 
 
-_DECODER = json.JSONDecoder()
-
-
 def _scan_to_end(text: str, i: int) -> int:
     """End of a brace-balanced chunk starting at ``i`` (strings respected); len(text) if unbalanced."""
     depth, in_str, esc = 0, False, False
@@ -72,6 +69,7 @@ def split_json_records(text: str) -> list[str]:
     the end of its brace-balanced span (or the end of the file) and returned as is,
     so the schema step can report it.
     """
+    raw_decode = json.JSONDecoder().raw_decode
     out: list[str] = []
     n = len(text)
     i = 0
@@ -90,7 +88,7 @@ def split_json_records(text: str) -> list[str]:
             in_array = False
             continue
         try:
-            _, end = _DECODER.raw_decode(text, i)
+            _, end = raw_decode(text, i)
         except ValueError:
             end = _scan_to_end(text, i)
         out.append(text[i:end])
