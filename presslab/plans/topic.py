@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presslab.sources.messages import decode_messages
+from presslab.sources.messages import DECODED_MESSAGES_CTE, decode_messages
 from presslab.sources.tables import read_table
 
 DATE = "formatted_created_date"
@@ -43,13 +43,10 @@ def out_of_order_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_order_articles(decode_messages(read_table(spark, data_dir, "article_messages")))
 
 
-OUT_OF_ORDER_ARTICLES_SQL = """
-WITH d AS (SELECT topic_partition, msg_offset,
-                  json_extract_string(payload, '$.title') AS title,
-                  TRY_CAST(json_extract_string(payload, '$.formatted_created_date') AS TIMESTAMP) AS fcd
-           FROM article_messages
-           WHERE payload IS NOT NULL AND json_valid(payload) AND starts_with(ltrim(payload), '{')),
-     v AS (SELECT * FROM d WHERE fcd IS NOT NULL),
-     l AS (SELECT *, lag(fcd) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev_date FROM v)
-SELECT topic_partition, msg_offset, title, fcd AS formatted_created_date, prev_date FROM l WHERE fcd < prev_date
+OUT_OF_ORDER_ARTICLES_SQL = DECODED_MESSAGES_CTE + """
+, v AS (SELECT * FROM decoded WHERE valid AND formatted_created_date IS NOT NULL),
+  l AS (SELECT *, lag(formatted_created_date) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev_date
+        FROM v)
+SELECT topic_partition, msg_offset, title, formatted_created_date, prev_date FROM l
+WHERE formatted_created_date < prev_date
 """
