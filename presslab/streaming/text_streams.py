@@ -35,9 +35,11 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")).orderBy(F.col("occurrences").desc())
 
 
-def windowed_word_counts(lines: DataFrame, time_col: str, size: str = "30 seconds", slide: str = "15 seconds",
-                         watermark: str | None = None) -> DataFrame:
-    t = F.col(time_col).cast("timestamp")
+def windowed_word_counts(lines: DataFrame, time_col: str | None, size: str = "30 seconds",
+                         slide: str = "15 seconds", watermark: str | None = None) -> DataFrame:
+    """Word counts per sliding window; ``time_col=None`` windows by processing time (the clock
+    when each micro-batch runs), otherwise by the given arrival-time column."""
+    t = F.current_timestamp() if time_col is None else F.col(time_col).cast("timestamp")
     words = lines.select(t.alias("t"), F.explode(ascii_tokens("line")).alias("word"))
     if watermark:
         words = words.withWatermark("t", watermark)
