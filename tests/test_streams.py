@@ -119,3 +119,20 @@ def test_text_streams_equal_batch_counts(spark, tmp_dir):
     letters = {r["letter"]: r["word_count"] for r in
                T.stream_letter_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "l")).collect()}
     assert letters == {"č": 2, "a": 1, "d": 2, "ř": 1, "5": 1, "x": 1, "t": 1, "s": 1, "3": 1}
+
+
+def test_live_monitor_starts_and_stops(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "article_messages.parquet")
+    _write_messages(src, "a.parquet", [_msg(0, 0, 1, comments=150), _msg(0, 1, 0)])
+    queries = M.start_article_monitor(spark, table_stream(spark, tmp_dir, "article_messages"),
+                                      os.path.join(tmp_dir, "live"), interval="200 milliseconds")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    busy = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "busy", "output"), M.BUSY_SCHEMA)
+    late = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "out_of_order", "output"), M.OUT_OF_ORDER_SCHEMA)
+    assert [r["msg_offset"] for r in busy.collect()] == [0]
+    assert [r["msg_offset"] for r in late.collect()] == [1]
