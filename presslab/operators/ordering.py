@@ -1,101 +1,49 @@
 """Exact positions in a total order without funnelling rows through one task.
 
 An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves every
-row into a single task.  Here the order is cut into ranges whose bounds are
-taken once from a seeded hash sample of bounded size and written into the plan
-as literals, so every later evaluation buckets each row the same way (Spark's
-own range-partition bounds are re-sampled per execution and cannot be relied on
-to repeat).  Rows are numbered by a window inside each range, and each range is
-offset by the row counts of the ranges before it, a table of one row per range.
-Because the order keys form a total order (they end with a unique column), even
-a value held by a third of all rows is spread over many ranges.
+row into a single task.  Here rows are range-partitioned on the order keys,
+sorted inside each partition and numbered with ``monotonically_increasing_id``
+(partition index in the upper bits, row index in the lower 33 bits).  That
+numbering depends on the range bounds, which Spark samples anew on every
+execution, so it is frozen once with a reliable ``checkpoint()`` into the shared
+checkpoint folder; the per-partition row counts (one row per partition, a table
+bounded by the partition count) then give each partition its offset.  Range
+partitioning on keys that end with a unique column splits even a value held by
+a third of all rows across many partitions.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presslab.operators.splits import unit_draw
-
-SAMPLE_PER_RANGE = 40
-
-
-def _lit(value, dtype: str) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return F.lit(value.isoformat()).cast(dtype)
-    if isinstance(value, Decimal):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _before(cols: list[Column], bound: tuple, dtypes: list[str]) -> Column:
-    """Row key < bound, lexicographically over the key columns."""
-    expr = None
-    for c, v, t in reversed(list(zip(cols, bound, dtypes))):
-        lv = _lit(v, t)
-        expr = (c < lv) if expr is None else ((c < lv) | ((c == lv) & expr))
-    return expr
-
-
-def _range_of(cols: list[Column], bounds: list[tuple], dtypes: list[str]) -> Column:
-    """Index of the range holding the row: a balanced tree of comparisons (log2 depth)."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_before(cols, bounds[mid - 1], dtypes), build(lo, mid - 1)).otherwise(build(mid, hi))
-    return build(0, len(bounds))
-
+from presslab.session import checkpoint_root
 
-def range_bounds(df: DataFrame, keys: list[str], ranges: int, seed: int = 17) -> list[tuple]:
-    """Up to ``ranges - 1`` ascending cut points from a seeded sample of about
-    ``SAMPLE_PER_RANGE * ranges`` rows (two small jobs: a count and the sample)."""
-    n = df.count()
-    if n == 0 or ranges <= 1:
-        return []
-    frac = min(1.0, SAMPLE_PER_RANGE * ranges / n)
-    sample = df.select(*keys)
-    if frac < 1.0:
-        sample = sample.where(unit_draw(seed, *keys) < frac)
-    rows = [tuple(r) for r in sample.orderBy(*keys).collect()]
-    if not rows:
-        return []
-    step = len(rows) / ranges
-    cuts = []
-    for i in range(1, ranges):
-        b = rows[min(len(rows) - 1, int(i * step))]
-        if not cuts or b > cuts[-1]:
-            cuts.append(b)
-    return cuts
+_LOCAL_BITS = 33
+_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def global_position(df: DataFrame, order_by: list[str], name: str = "position",
                     ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order.
 
-    ``order_by`` lists column names forming a total order over non-null values.
+    ``order_by`` lists columns forming a total order (end it with a unique column).
+    Building the result runs one job: the range shuffle and the checkpoint write.
     """
     spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dtypes = [dict(df.dtypes)[k] for k in order_by]
-    bounds = range_bounds(df, order_by, ranges)
-    cols = [F.col(k) for k in order_by]
-    tagged = df.withColumn("_rng", _range_of(cols, bounds, dtypes) if bounds else F.lit(0))
-    inside = Window.partitionBy("_rng").orderBy(*order_by)
-    ranked = tagged.withColumn("_r", F.row_number().over(inside))
-    # Counted from the numbered rows, which are already partitioned by range.
-    counts = ranked.groupBy("_rng").agg(F.max("_r").alias("_cnt"))
-    before = Window.orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_rng", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    # One row per range: bounded by ``ranges``.
-    joined = ranked.join(F.broadcast(offsets), "_rng")
-    return joined.withColumn(name, F.col("_off") + F.col("_r")).drop("_rng", "_r", "_off")
+    checkpoint_root(spark)
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+                .withColumn("_mid", F.monotonically_increasing_id())).checkpoint(eager=True)
+    tagged = (numbered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))).drop("_mid"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    # One row per range partition: bounded by ``parts``.
+    joined = tagged.join(F.broadcast(offsets), "_part")
+    return (joined.withColumn(name, F.col("_off") + F.col("_local") + F.lit(1))
+            .drop("_part", "_local", "_off"))
 
 
 def position_within(df: DataFrame, group_by: list, order_col: str, name: str = "position",
