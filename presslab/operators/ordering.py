@@ -14,7 +14,7 @@ a third of all rows across many partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from presslab.session import checkpoint_root

@@ -7,7 +7,6 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from presslab.plans.topic import out_of_order_articles
 from presslab.sources.messages import decode_messages, table_stream
