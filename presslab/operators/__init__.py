@@ -1 +1 @@
-"""Distributed building blocks shared by the jobs."""
+"""Distributed building blocks shared by the jobs: ordering, partitioning, sampling, histograms, splits."""

@@ -18,6 +18,7 @@ from presslab.functions.text import (count_occurrences, word_tokens, ws_token_ch
                                      ws_token_count, ws_tokens)
 from presslab.operators.histogram import equal_width_histogram
 from presslab.operators.ordering import global_position, top_k_ranked
+from presslab.operators.partitioning import spread
 from presslab.operators.sampling import sample_exact
 from presslab.sources.tables import read_table
 
@@ -306,7 +307,7 @@ def chart_series(articles: DataFrame, keywords=("koronavirus", "vakcína")) -> D
 # ---------------------------------------------------------------- jobs
 
 def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "articles")
+    return spread(read_table(spark, data_dir, "articles"))
 
 
 def summary_stats_job(spark, data_dir): return summary_stats(_articles(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from presslab.functions.text import letter_tokens, word_tokens, ws_tokens
 from presslab.operators.ordering import top_k_ranked
+from presslab.operators.partitioning import spread
 from presslab.session import scratch_path
 from presslab.sources.files import read_counts, write_lines
 from presslab.sources.tables import read_table
@@ -53,24 +54,24 @@ def write_and_reload_counts(spark: SparkSession, counts: DataFrame, out_dir: str
 # ---------------------------------------------------------------- jobs
 
 def word_count_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     out = out_dir or scratch_path(spark, "word-counts")
     return write_and_reload_counts(spark, ws_word_counts(docs), out, "word", "occurrences")
 
 
 def top_book_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     return top_normalised_words(docs, "text", k=20)
 
 
 def letter_count_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     out = out_dir or scratch_path(spark, "letter-counts")
     return write_and_reload_counts(spark, initial_letter_counts(docs), out, "letter", "word_count")
 
 
 def initial_letter_counts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    arts = read_table(spark, data_dir, "articles").select("content")
+    arts = spread(read_table(spark, data_dir, "articles").select("content"))
     out = out_dir or scratch_path(spark, "article-letter-counts")
     return write_and_reload_counts(spark, initial_letter_counts(arts, "content"), out, "letter", "word_count")
 

@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslab.functions.text import ascii_tokens, letter_tokens, split_lines
+from presslab.operators.partitioning import spread_like
 from presslab.session import scratch_path
 from presslab.sources.messages import decode_messages, message_stream, table_stream
+from presslab.sources.tables import read_table
 from presslab.streaming.runner import (StreamPaths, await_all, latest_per_key, latest_snapshot,
                                        start_snapshot_sink)
 
@@ -57,13 +59,17 @@ def running_letter_counts(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _doc_lines(spark, data_dir):
-    return lines_of(table_stream(spark, data_dir, "documents").select("text"))
+def _doc_lines(spark, data_dir, files_per_trigger=1024):
+    stream = table_stream(spark, data_dir, "documents", files_per_trigger).select("text")
+    stored = read_table(spark, data_dir, "documents").select("text")
+    return lines_of(spread_like(stream, stored))
 
 
-def stream_word_counts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_word_counts_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                           files_per_trigger: int = 1024) -> DataFrame:
     paths = StreamPaths(root or scratch_path(spark, "stream-word-counts"))
-    await_all([start_snapshot_sink(running_word_counts(_doc_lines(spark, data_dir)), paths, "complete")])
+    lines = _doc_lines(spark, data_dir, files_per_trigger)
+    await_all([start_snapshot_sink(running_word_counts(lines), paths, "complete")])
     return latest_snapshot(spark.read.parquet(paths.output))
 
 
@@ -76,9 +82,11 @@ def stream_windowed_word_counts_job(spark: SparkSession, data_dir: str, root: st
     return latest_snapshot(spark.read.parquet(paths.output))
 
 
-def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | None = None,
+                             files_per_trigger: int = 1024) -> DataFrame:
     paths = StreamPaths(root or scratch_path(spark, "stream-letter-counts"))
-    await_all([start_snapshot_sink(running_letter_counts(_doc_lines(spark, data_dir)), paths, "update")])
+    lines = _doc_lines(spark, data_dir, files_per_trigger)
+    await_all([start_snapshot_sink(running_letter_counts(lines), paths, "update")])
     return latest_per_key(spark.read.parquet(paths.output), ["letter"])
 
 

@@ -105,8 +105,10 @@ def test_text_streams_equal_batch_counts(spark, tmp_dir):
                                  "lang": pa.array(["cs"] * len(chunk)), "source": pa.array(["s"] * len(chunk)),
                                  "n_chars": pa.array([0] * len(chunk), pa.int64())}),
                        os.path.join(docs, f"part-{i}.parquet"))
+    # One file per micro-batch: the final counts must not depend on batch boundaries.
     words = {r["word"]: r["occurrences"] for r in
-             T.stream_word_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "w")).collect()}
+             T.stream_word_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "w"),
+                                      files_per_trigger=1).collect()}
     want = {}
     for chunk in texts:
         for text in chunk:
@@ -115,8 +117,12 @@ def test_text_streams_equal_batch_counts(spark, tmp_dir):
                 for w in re.split(r"[ \t\n\x0b\f\r]+", cleaned):
                     want[w] = want.get(w, 0) + 1
     assert words == want and words[""] == 4 and words["as"] == 2
+    letter_root = os.path.join(tmp_dir, "l")
     letters = {r["letter"]: r["word_count"] for r in
-               T.stream_letter_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "l")).collect()}
+               T.stream_letter_counts_job(spark, tmp_dir, root=letter_root, files_per_trigger=1).collect()}
+    batches = spark.read.parquet(os.path.join(letter_root, "output"))
+    # The second batch re-emits only the letters it changed.
+    assert sorted(r["letter"] for r in batches.where("batch = 1").collect()) == ["3", "d", "s", "t"]
     assert letters == {"č": 2, "a": 1, "d": 2, "ř": 1, "5": 1, "x": 1, "t": 1, "s": 1, "3": 1}
 
 
