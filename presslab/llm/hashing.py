@@ -62,8 +62,10 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def in_row(hashes: np.ndarray, n: int) -> np.ndarray:
-    """One hash per run of ``n`` neighbouring hashes."""
-    total = np.zeros(max(len(hashes) - n + 1, 0), U64)
+    """One hash per run of ``n`` neighbouring hashes; none if there are fewer."""
+    if len(hashes) < n:
+        return np.zeros(0, U64)
+    total = np.zeros(len(hashes) - n + 1, U64)
     for i in range(n):
         total = total * BASE + hashes[i:len(hashes) - n + 1 + i]
     return mixed(total)
