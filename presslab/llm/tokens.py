@@ -47,15 +47,18 @@ class WordTokens:
         """Ids of a run of lower-case letters or of punctuation, straight from the merges."""
         ids = self.pieces.get(letters)
         if ids is None:
-            spelt = letters.encode().decode("latin-1").translate(self.letters)
+            plain = letters.isascii() and letters.isprintable() and " " not in letters
+            spelt = letters if plain else letters.encode().decode("latin-1").translate(self.letters)
             ids = self.pieces[letters] = [t.id for t in self.tokenizer.model.tokenize(spelt)]
         return ids
 
     def word(self, word: str) -> list[int]:
         """Ids of one word; only plain Latin words with a stop or comma skip the full rules."""
         core = word.rstrip(".,")
-        if core.isalpha() and max(core) < "\u0130":
-            return self.piece(core.lower()) + (self.piece(word[len(core):]) if len(core) < len(word) else [])
+        if core.isalpha() and (core.isascii() or max(core) < "\u0130"):
+            letters = core.lower()
+            ids = self.pieces.get(letters) or self.piece(letters)
+            return ids if len(core) == len(word) else ids + self.piece(word[len(core):])
         return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def words(self, words: set[str]) -> list:
