@@ -67,24 +67,24 @@ def anchors(data: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray
     return chosen[first], first, np.append(first[1:], windows) - 1
 
 
-def described_anchors(text: str | None, length: int) -> pd.DataFrame:
+def described_anchors(text: str | None, length: int) -> tuple[np.ndarray, ...]:
+    """(lead, around, first, last) of each anchor: names of what follows it and of all its windows, and their range."""
     data = utf8(text)
     sums = running(data)
     at, first, last = anchors(data, sums, length)
     lead = mixed(stretch(sums, at, at + length // 2))
     around = mixed(stretch(sums, first, last + length) + mixed(((at - first) << 32) | (last - first)))
-    return pd.DataFrame({"lead": lead.view(np.int64), "around": around.view(np.int64),
-                         "first": first.astype(np.int32), "last": last.astype(np.int32)})
+    return lead.view(np.int64), around.view(np.int64), first.astype(np.int32), last.astype(np.int32)
 
 
-def suffix_tokens(text: str | None, ranges: list, length: int) -> pd.DataFrame:
-    """The two leading tokens of every suffix that starts in one of the ranges."""
+def suffix_tokens(text: str | None, ranges: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two leading tokens of every suffix that starts in one of the ranges, and where it starts."""
     sums = running(utf8(text))
     first, last = np.array([(r["first"], r["last"]) for r in ranges], np.int64).T
     at = spans(first, last - first + 1)
     half = length // 2
-    return pd.DataFrame({"token": mixed(stretch(sums, at, at + half)).view(np.int64),
-                         "next": mixed(stretch(sums, at + half, at + length)).view(np.int64), "at": at.astype(np.int32)})
+    return (mixed(stretch(sums, at, at + half)).view(np.int64),
+            mixed(stretch(sums, at + half, at + length)).view(np.int64), at.astype(np.int32))
 
 
 def equal_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,8 +117,10 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [described_anchors(t, length) for t in batch["text"]]
-            yield pd.concat(found, ignore_index=True).assign(id=np.repeat(batch["id"].values, [len(f) for f in found]))
+            if len(batch):
+                found = [described_anchors(t, length) for t in batch["text"]]
+                columns = dict(zip(("lead", "around", "first", "last"), map(np.concatenate, zip(*found))))
+                yield pd.DataFrame(columns).assign(id=np.repeat(batch["id"].values, [len(f[0]) for f in found]))
 
     every = source.mapInPandas(find_anchors, f"lead long, around long, first int, last int, id {kind}")
     leads = every.groupBy("lead").count().where("count > 1").select("lead")
@@ -131,9 +133,21 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                    .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def together(ids, found) -> pd.DataFrame:
+            token, following, at = map(np.concatenate, zip(*found))
+            return pd.DataFrame({"token": token, "next": following, "at": at, "id": np.repeat(ids, [len(f[2]) for f in found])})
+
+        ids, found, held = [], [], 0
         for batch in batches:
             for i, t, ranges in zip(batch["id"], batch["text"], batch["ranges"]):
-                yield suffix_tokens(t, ranges, length).assign(id=i)
+                ids.append(i)
+                found.append(suffix_tokens(t, ranges, length))
+                held += len(found[-1][2])
+                if held > 1 << 20:
+                    yield together(ids, found)
+                    ids, found, held = [], [], 0
+        if ids:
+            yield together(ids, found)
 
     suffixes = source.join(open_ranges, "id").mapInPandas(cut, f"token long, next long, at int, id {kind}")
     order = ["token", "next", "id", "at"]
