@@ -59,14 +59,14 @@ def running_letter_counts(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _doc_lines(spark, data_dir, files_per_trigger=1024):
+def _doc_lines(spark, data_dir, files_per_trigger=None):
     stream = table_stream(spark, data_dir, "documents", files_per_trigger).select("text")
     stored = read_table(spark, data_dir, "documents").select("text")
     return lines_of(spread_like(stream, stored))
 
 
 def stream_word_counts_job(spark: SparkSession, data_dir: str, root: str | None = None,
-                           files_per_trigger: int = 1024) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     paths = StreamPaths(root or scratch_path(spark, "stream-word-counts"))
     lines = _doc_lines(spark, data_dir, files_per_trigger)
     await_all([start_snapshot_sink(running_word_counts(lines), paths, "complete")])
@@ -83,7 +83,7 @@ def stream_windowed_word_counts_job(spark: SparkSession, data_dir: str, root: st
 
 
 def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | None = None,
-                             files_per_trigger: int = 1024) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     paths = StreamPaths(root or scratch_path(spark, "stream-letter-counts"))
     lines = _doc_lines(spark, data_dir, files_per_trigger)
     await_all([start_snapshot_sink(running_letter_counts(lines), paths, "update")])

@@ -93,3 +93,13 @@ def test_decode_messages(spark):
     assert got[1]["content"] is None and got[1]["title"] == "B"
     assert all(got[2][c] is None for c in ("title", "content", "discussion_count"))
     assert got[8]["title"] == "Žlutý kůň"
+
+
+def test_only_complete_objects_with_full_dates_are_valid(spark):
+    from presslab.sources.messages import decode_messages
+    # Payloads made up for the test.
+    payloads = ['{"title":"a"}', '{"title":"a"} junk', '{"title":"a"}{"title":"b"}', '{"title":"a"},{"title":"b"}',
+                '{"formatted_created_date":"2024"}', '{"formatted_created_date":"2024-03-04"}',
+                '{"formatted_created_date":"2024-03-04T08:00:00.123456"}', '{"formatted_created_date":null}']
+    rows = decode_messages(spark.createDataFrame(list(enumerate(payloads)), "msg_offset int, payload string")).orderBy("msg_offset").collect()
+    assert [r["valid"] for r in rows] == [True, False, False, False, False, False, True, True]

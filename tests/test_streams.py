@@ -105,6 +105,7 @@ def test_text_streams_equal_batch_counts(spark, tmp_dir):
                                  "lang": pa.array(["cs"] * len(chunk)), "source": pa.array(["s"] * len(chunk)),
                                  "n_chars": pa.array([0] * len(chunk), pa.int64())}),
                        os.path.join(docs, f"part-{i}.parquet"))
+        os.utime(os.path.join(docs, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
     # One file per micro-batch: the final counts must not depend on batch boundaries.
     words = {r["word"]: r["occurrences"] for r in
              T.stream_word_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "w"),
