@@ -43,9 +43,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels.append(jump.where("up is not null").select("conv_id", "node_id", "up"))
         above = jump.select("conv_id", F.col("node_id").alias("up"), F.col("up").alias("higher"),
                             F.col("total").alias("more"), F.col("depth").alias("further"))
-        jump = (jump.join(above, ["conv_id", "up"], "left")
-                .select("conv_id", "node_id", F.col("higher").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                        (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")).checkpoint())
+        moved = (jump.where("up is not null").join(above, ["conv_id", "up"])
+                 .select("conv_id", "node_id", F.col("higher").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+                         (F.col("depth") + F.col("further")).alias("depth")))
+        jump = moved.unionByName(jump.where("up is null")).checkpoint()  # messages that see their root rest
     rooted = jump.where("up is null")
     leaves = rooted.join(parents, ["conv_id", "node_id"], "left_anti")
     rank = Window.partitionBy("conv_id").orderBy(F.desc("total"), "node_id")
