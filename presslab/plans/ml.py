@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.operators.splits import assign_split
-from presslab.plans.tabular import union_periods
+from presslab.plans.tabular import whole_number
+from presslab.session import scratch_path
 from presslab.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,12 +34,10 @@ CATEGORICAL = ["UniqueCarrier", "Origin", "Dest"]
 
 
 def label_delays(flights: DataFrame) -> DataFrame:
-    elapsed = F.trim(F.col("CRSElapsedTime"))
-    whole = F.when(elapsed.rlike(r"^[+-]?[0-9]+$"), elapsed.try_cast("int"))
     kept = flights.where((F.col("Cancelled") == 0) & F.col("ArrDelay").isNotNull())
     return kept.select(
         "flight_id", "Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
-        "UniqueCarrier", whole.alias("CRSElapsedTime"), "Origin", "Dest", "Distance", "ArrDelay",
+        "UniqueCarrier", whole_number("CRSElapsedTime").alias("CRSElapsedTime"), "Origin", "Dest", "Distance", "ArrDelay",
         (F.col("ArrDelay") > 0).cast("int").alias("label"))
 
 
@@ -120,9 +119,7 @@ def mean_absolute_error(predictions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The flights arrive as one table for all years; yearly tables would be
-    # passed to union_periods the same way.
-    return label_delays(union_periods([read_table(spark, data_dir, "flights")]))
+    return label_delays(read_table(spark, data_dir, "flights"))
 
 
 def label_delays_job(spark, data_dir): return _labelled(spark, data_dir)
@@ -137,9 +134,10 @@ def delay_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_classifier(_labelled(spark, data_dir))
 
 
-def price_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_regression_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Per-row predictions; their mean absolute error is written as a one-row report table."""
     pred = price_regression(read_table(spark, data_dir, "estates"))
-    log.info("price regression mean absolute error: %s", mean_absolute_error(pred).first())
+    mean_absolute_error(pred).write.parquet(report_dir or scratch_path(spark, "price-error"))
     return pred
 
 

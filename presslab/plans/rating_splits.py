@@ -12,7 +12,7 @@ shuffle on (split, role, user, movie) sorts all fourteen sets at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.operators.ordering import global_position, position_within
@@ -81,8 +81,61 @@ def write_split_sets(splits: DataFrame, out_dir: str, name_col: str = "split_nam
      .write.mode("overwrite").partitionBy(name_col, role_col).option("sep", "\t").csv(out_dir))
 
 
+LINE_ORDER = ["user_id", "movie_id", "rating", "rated_at"]
+
+
+def write_set_files(splits: DataFrame, out_dir: str) -> None:
+    """Write each set, such as ``u1.base``, as sorted tab-separated lines in its own folder."""
+    n = int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["set_name", *LINE_ORDER]
+    (splits.select(F.concat_ws(".", "split_name", "role").alias("set_name"), *LINE_ORDER)
+     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.partitionBy("set_name").option("sep", "\t").csv(out_dir))
+
+
+def read_set_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all sets with their position in their set; raises ValueError if a set is not sorted.
+
+    Lines are numbered inside each piece of a file that Spark reads at once; the table of
+    pieces, one row each, says how many lines of the set stand before a piece.
+    """
+    checkpoint_root(spark)
+    piece = ["set_name", "part", "file", "block"]
+    # The numbering follows the reading order, so it is kept before anything moves the lines.
+    lines = (spark.read.schema("user_id bigint, movie_id bigint, rating int, rated_at bigint")
+             .option("sep", "\t").csv(folder)
+             .select("set_name", *LINE_ORDER, F.monotonically_increasing_id().alias("line"),
+                     F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("part"),
+                     F.col("_metadata.file_name").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block")).checkpoint())
+    values = F.struct(*LINE_ORDER)
+    before = Window.partitionBy("set_name").orderBy("part", "file", "block")
+    pieces = (lines.groupBy(*piece).agg(F.min("line").alias("first_line"), F.count(F.lit(1)).alias("size"),
+                                        F.min(values).alias("least"), F.max(values).alias("greatest"))
+              .withColumn("earlier", F.coalesce(
+                  F.sum("size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+              .withColumn("greatest_before", F.lag("greatest").over(before)))
+    previous = F.lag(values).over(Window.partitionBy(*piece).orderBy("line"))
+    inside = lines.select("set_name", (values < previous).alias("broken"))
+    between = pieces.select("set_name", (F.col("least") < F.col("greatest_before")).alias("broken"))
+    unsorted = [r["set_name"] for r in inside.unionByName(between).where("broken").select("set_name")
+                .distinct().collect()]
+    if unsorted:
+        raise ValueError(f"sets out of order: {', '.join(sorted(unsorted))}")
+    return (lines.join(pieces.select(*piece, "first_line", "earlier"), piece)
+            .select("set_name", (F.col("earlier") + F.col("line") - F.col("first_line") + 1).alias("line_no"),
+                    *LINE_ORDER))
+
+
 # ---------------------------------------------------------------- jobs
 
+def rating_set_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fourteen base and test sets and read them back, checked."""
+    out = out_dir or scratch_path(spark, "rating-sets")
+    write_set_files(rating_splits(read_table(spark, data_dir, "ratings")), out)
+    return read_set_files(spark, out)
+
+
 def kfold_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     checkpoint_root(spark)
     # Checkpointed (to the shared checkpoint folder) so writing the sets and
@@ -140,3 +193,12 @@ SELECT 'ua', nr.rating_id, CASE WHEN ca.k <= 100000 THEN 'test' ELSE 'base' END
 UNION ALL
 SELECT 'ub', nr.rating_id, CASE WHEN cb.k <= 100000 THEN 'test' ELSE 'base' END FROM nr LEFT JOIN cb USING (rating_id)
 """
+
+RATING_SET_FILES_SQL = f"""
+WITH s AS ({RATING_SPLITS_SQL}),
+     l AS (SELECT split_name || '.' || role AS set_name, user_id, movie_id, rating, rated_at
+           FROM s JOIN ratings USING (rating_id))
+SELECT set_name, row_number() OVER (PARTITION BY set_name ORDER BY user_id, movie_id, rating, rated_at) AS line_no,
+       user_id, movie_id, rating, rated_at
+FROM l
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslab.operators.ordering import top_k_ranked
@@ -87,8 +87,23 @@ def union_periods(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def whole_number(text_col: str) -> Column:
+    """The integer that a text or number column states; null for anything else, such as ``NA``."""
+    text = F.trim(F.col(text_col).cast("string"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+
+
+def flight_history(years: list[DataFrame]) -> DataFrame:
+    """All rows of the yearly flight tables, whether a year stores elapsed times as text or as numbers."""
+    return union_periods([y.withColumn("CRSElapsedTime", whole_number("CRSElapsedTime")) for y in years])
+
+
 # ---------------------------------------------------------------- jobs
 
+def flight_history_job(spark: SparkSession, data_dir: str, years=(2006, 2007, 2008)) -> DataFrame:
+    return flight_history([read_table(spark, data_dir, f"flights_{year}") for year in years])
+
+
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram(read_table(spark, data_dir, "ratings"))
 
@@ -150,3 +165,11 @@ FROM readings WHERE value IS NOT NULL GROUP BY 1, 2
 HAVING max(CASE WHEN contains(entry_type, 'TMAX') THEN value END) IS NOT NULL
     OR min(CASE WHEN contains(entry_type, 'TMIN') THEN value END) IS NOT NULL
 """
+
+_YEAR_OF_FLIGHTS = """
+SELECT * REPLACE (CASE WHEN regexp_matches(trim(CRSElapsedTime::VARCHAR), '^[+-]?[0-9]+$')
+                       THEN TRY_CAST(trim(CRSElapsedTime::VARCHAR) AS INT) END AS CRSElapsedTime)
+FROM flights_{}
+"""
+
+FLIGHT_HISTORY_SQL = " UNION ALL ".join(_YEAR_OF_FLIGHTS.format(year) for year in (2006, 2007, 2008))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslab.functions.dates import as_instant, as_local
 from presslab.functions.text import ascii_tokens, letter_tokens, split_lines
 from presslab.operators.partitioning import spread_like
 from presslab.session import scratch_path
@@ -40,14 +41,14 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 def windowed_word_counts(lines: DataFrame, time_col: str | None, size: str = "30 seconds",
                          slide: str = "15 seconds", watermark: str | None = None) -> DataFrame:
     """Word counts per sliding window; ``time_col=None`` windows by processing time (the clock
-    when each micro-batch runs), otherwise by the given arrival-time column."""
-    t = F.current_timestamp() if time_col is None else F.col(time_col).cast("timestamp")
+    when each micro-batch runs, in UTC), otherwise by the given zoneless arrival time."""
+    t = F.current_timestamp() if time_col is None else as_instant(F.col(time_col))
     words = lines.select(t.alias("t"), F.explode(ascii_tokens("line")).alias("word"))
     if watermark:
         words = words.withWatermark("t", watermark)
     counts = words.groupBy(F.window("t", size, slide), "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    out = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                        F.col("window.end").cast("timestamp_ntz").alias("window_end"), "word", "occurrences")
+    out = counts.select(as_local(F.col("window.start")).alias("window_start"),
+                        as_local(F.col("window.end")).alias("window_end"), "word", "occurrences")
     return out if watermark else out.orderBy("window_start", F.col("occurrences").desc())
 
 
@@ -70,7 +71,7 @@ def stream_word_counts_job(spark: SparkSession, data_dir: str, root: str | None
     paths = StreamPaths(root or scratch_path(spark, "stream-word-counts"))
     lines = _doc_lines(spark, data_dir, files_per_trigger)
     await_all([start_snapshot_sink(running_word_counts(lines), paths, "complete")])
-    return latest_snapshot(spark.read.parquet(paths.output))
+    return latest_snapshot(spark.read.parquet(paths.output)).orderBy(F.col("occurrences").desc())
 
 
 def stream_windowed_word_counts_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -79,7 +80,8 @@ def stream_windowed_word_counts_job(spark: SparkSession, data_dir: str, root: st
     msgs = decoded.where(F.col("valid") & F.col("content").isNotNull())
     lines = msgs.select("msg_ts", F.explode(split_lines("content")).alias("line"))
     await_all([start_snapshot_sink(windowed_word_counts(lines, "msg_ts"), paths, "complete")])
-    return latest_snapshot(spark.read.parquet(paths.output))
+    return (latest_snapshot(spark.read.parquet(paths.output))
+            .orderBy("window_start", F.col("occurrences").desc()))
 
 
 def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from presslab.plans.topic import out_of_order_articles
+from presslab.sources.files import csv_options
 from presslab.sources.messages import decode_messages, table_stream
 from presslab.sources.tables import SCHEMAS
 from presslab.streaming import monitor as M
 from presslab.streaming import text_streams as T
-from presslab.streaming.runner import StreamPaths, await_all, start_file_sink
+from presslab.streaming.runner import StreamPaths, await_all
 from tests.oracle_compare import normalise_rows
 
 T0 = dt.datetime(2024, 3, 4, 8, 0, 0)
@@ -46,7 +47,7 @@ def test_out_of_order_across_batches_and_restart(spark, tmp_dir):
 
     def run():
         decoded = decode_messages(table_stream(spark, tmp_dir, "article_messages"))
-        await_all([start_file_sink(M.out_of_order(decoded), paths, "csv")])
+        await_all([M.start_out_of_order(decoded, paths)])
         return M.read_csv_output(spark, paths.output, M.OUT_OF_ORDER_SCHEMA)
 
     first = run()
@@ -60,7 +61,7 @@ def test_out_of_order_across_batches_and_restart(spark, tmp_dir):
     assert normalise_rows(second.collect()) == normalise_rows(batch.collect())
 
 
-def test_keyword_windows_close_after_punctuation(spark, tmp_dir):
+def test_keyword_windows_closed_and_open(spark, tmp_dir):
     src = os.path.join(tmp_dir, "article_messages.parquet")
     _write_messages(src, "a.parquet", [
         _msg(0, 0, 0, content="je válka"), _msg(0, 1, 0.5, title="x"), _msg(1, 0, 1, content="mír")])
@@ -80,6 +81,39 @@ def test_keyword_windows_close_after_punctuation(spark, tmp_dir):
     assert rows == want
     again = M.stream_keyword_windows_job(spark, tmp_dir, root=root)
     assert again.count() == out.count()
+    # A message that arrives later opens windows of its own.
+    _write_messages(src, "c.parquet", [_msg(1, 2, 400)])
+    assert M.stream_keyword_windows_job(spark, tmp_dir, root=root).count() == len(want) + 6
+
+
+def test_windows_ignore_the_session_zone(spark, tmp_dir):
+    # 02:30 does not exist in Prague on this day.
+    src = os.path.join(tmp_dir, "article_messages.parquet")
+    gap = (dt.datetime(2024, 3, 31, 2, 30) - T0).total_seconds() / 60
+    _write_messages(src, "a.parquet", [_msg(0, 0, gap)])
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Prague")
+    try:
+        starts = [r["window_start"] for r in M.stream_keyword_windows_job(spark, tmp_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert max(starts) == dt.datetime(2024, 3, 31, 2, 30) and len(starts) == 6
+
+
+def test_csv_gives_back_every_value(spark, tmp_dir):
+    rows = [(1, None, dt.datetime(2024, 3, 4, 8, 0, 0, 123456)), (2, "", None), (3, ' a "b", c ', T0),
+            (4, "x\r\ny\nz", T0), (5, '"', T0), (6, "\\", T0)]
+    schema = "n int, title string, t timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.options(**csv_options()).csv(f"{tmp_dir}/csv")
+    assert sorted(tuple(r) for r in M.read_csv_output(spark, f"{tmp_dir}/csv", schema).collect()) == rows
+
+
+def test_monitor_recovers_from_any_failed_output(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "article_messages.parquet")
+    _write_messages(src, "a.parquet", [_msg(0, 0, 10, comments=101), _msg(0, 1, 5), _msg(1, 0, 300)])
+    for failing in ("out_of_order", "keyword_windows"):
+        stored = M.monitor_recovery_drill(spark, tmp_dir, failing, root=os.path.join(tmp_dir, failing))
+        assert {r["output"]: (r["row_count"], r["distinct_rows"]) for r in stored.collect()} == {
+            "titles": (3, 3), "busy_articles": (1, 1), "out_of_order": (1, 1), "keyword_windows": (18, 18)}
 
 
 def test_titles_and_busy_restart_without_duplicates(spark, tmp_dir):
@@ -130,7 +164,7 @@ def test_text_streams_equal_batch_counts(spark, tmp_dir):
 def test_live_monitor_starts_and_stops(spark, tmp_dir):
     src = os.path.join(tmp_dir, "article_messages.parquet")
     _write_messages(src, "a.parquet", [_msg(0, 0, 1, comments=150), _msg(0, 1, 0)])
-    queries = M.start_article_monitor(spark, table_stream(spark, tmp_dir, "article_messages"),
+    queries = M.start_article_monitor(table_stream(spark, tmp_dir, "article_messages"),
                                       os.path.join(tmp_dir, "live"), interval="200 milliseconds")
     try:
         for q in queries:
@@ -138,7 +172,7 @@ def test_live_monitor_starts_and_stops(spark, tmp_dir):
     finally:
         for q in queries:
             q.stop()
-    busy = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "busy", "output"), M.BUSY_SCHEMA)
+    busy = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "busy_articles", "output"), M.BUSY_SCHEMA)
     late = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "out_of_order", "output"), M.OUT_OF_ORDER_SCHEMA)
     assert [r["msg_offset"] for r in busy.collect()] == [0]
     assert [r["msg_offset"] for r in late.collect()] == [1]

@@ -4,6 +4,9 @@ import pytest
 
 from presslab.plans import graph as G
 from presslab.plans import heroes as H
+from presslab.plans import keywords as K
+from presslab.plans import rating_splits as RS
+from presslab.plans import recommend as R
 from presslab.plans import tabular as T
 from presslab.plans import word_counts as W
 from tests.oracle_compare import assert_same, duck_connection
@@ -19,6 +22,11 @@ CASES = [
     ("hero_degree_distribution", H.degree_distribution_job, H.DEGREE_DISTRIBUTION_SQL, ["hero_lines"]),
     ("station_yearly_extremes", T.station_yearly_extremes_job, T.STATION_YEARLY_EXTREMES_SQL, ["readings"]),
     ("least_connected", H.least_connected_job, H.LEAST_CONNECTED_SQL, ["hero_lines", "hero_names"]),
+    ("hero_separation", H.hero_separation_job, H.HERO_SEPARATION_SQL, ["hero_lines", "hero_names"]),
+    ("similar_movies", R.similar_movies_job, R.SIMILAR_MOVIES_SQL, ["ratings", "movies"]),
+    ("article_keywords", K.article_keywords_job, K.ARTICLE_KEYWORDS_SQL, ["articles"]),
+    ("rating_set_files", RS.rating_set_files_job, RS.RATING_SET_FILES_SQL, ["ratings"]),
+    ("flight_history", T.flight_history_job, T.FLIGHT_HISTORY_SQL, ["flights_2006", "flights_2007", "flights_2008"]),
     ("cast_of_movie", G.cast_of_movie_job, G.CAST_OF_MOVIE_SQL, ["graph_nodes", "graph_edges"]),
     ("films_of_person", G.films_of_person_job, G.FILMS_OF_PERSON_SQL, ["graph_nodes", "graph_edges"]),
     ("count_person_films", G.count_person_films_job, G.COUNT_PERSON_FILMS_SQL, ["graph_nodes", "graph_edges"]),
