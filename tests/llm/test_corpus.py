@@ -142,6 +142,13 @@ def test_changed_passages_are_found(spark):
     assert found and {(r["doc_id"], r["other_doc_id"]) for r in found} == {(2, 1)} and max(r["end"] - r["start"] for r in found) >= 68
 
 
+def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_WORDS", 2000)
+    chains = spark.createDataFrame([(i, 0, [5, 40], [i, i + 35]) for i in range(1, 301)], "id long, other long, here array<int>, there array<int>")
+    groups = [[c["id"] for c in r["chains"]] for r in passages.in_groups(chains, "other", "there").collect()]
+    assert sorted(i for g in groups for i in g) == list(range(1, 301)) and max(map(len, groups)) < 60
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.a.example/x?b=1&a=2", 1, 200, {"ETag": "v1", "Content-Length": "9"}, "d1"), (2, "https://a.example/x?a=2&b=1#f", 2, 304, {"etag": "v1", "Content-Length": "0", "Age": "5"}, None),
             (3, "a.example/x?a=2&b=1", 100000, 200, {"ETag": "v2"}, "d2"), (4, "http://a.example/x?a=2&b=1", 300000, 304, {"ETag": "v1"}, None),
