@@ -28,8 +28,8 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out long passages that stand in several places."""
-    return remove_repeats(docs)
+    """Cut out passages of over 50 words that stand in several places."""
+    return remove_repeats(docs, length=51, words=True)
 
 
 def hide_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -48,6 +48,12 @@ def running(data: np.ndarray) -> np.ndarray:
     return np.concatenate([[U64(0)], np.cumsum(BYTE_CODES[data] * up[:len(data)], dtype=U64)])
 
 
+def running_words(hashes: np.ndarray) -> np.ndarray:
+    """Sums such that ``stretch(sums, a, b)`` hashes the words ``a`` to ``b``, given the hash of each."""
+    up, _ = POWERS.to(len(hashes) + 1)
+    return np.concatenate([np.zeros(1, U64), np.cumsum(hashes * up[:len(hashes)], dtype=U64)])
+
+
 def stretch(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     _, down = POWERS.to(len(sums))
     return (sums[ends] - sums[starts]) * down[starts]

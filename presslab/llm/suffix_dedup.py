@@ -16,7 +16,8 @@ corpus would move many times its size; most of them need no sorting:
   compared across the boundaries.  A passage that a third of all documents share is
   spread over many partitions.
 
-Matches never cross documents.  A null text counts as empty.
+Matches never cross documents.  A null text counts as empty.  ``remove_repeats`` can also
+measure passages in words: the same search then runs over the hashes of the words.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslab.llm.frames import boxed, unboxed
-from presslab.llm.hashing import U64, mixed, running, stretch
+from presslab.llm.hashing import U64, mixed, running, running_words, stretch, word_hashes
 from presslab.llm.tokens import spans
 from presslab.session import checkpoint_root
 from presslab.sources.tables import read_table
@@ -54,9 +55,14 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def anchors(data: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def unit_sums(text: str | None, words: bool) -> np.ndarray:
+    """Running sums over the bytes of a text, or over its words."""
+    return running_words(word_hashes(utf8(text))[0]) if words else running(utf8(text))
+
+
+def anchors(sums: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first, last): each anchor with the range of windows that name it."""
-    windows = len(data) - length + 1
+    windows = len(sums) - length
     if windows < 1:
         return (np.zeros(0, np.int64),) * 3
     reach = length // 2 + 1
@@ -67,19 +73,18 @@ def anchors(data: np.ndarray, sums: np.ndarray, length: int) -> tuple[np.ndarray
     return chosen[first], first, np.append(first[1:], windows) - 1
 
 
-def described_anchors(text: str | None, length: int) -> tuple[np.ndarray, ...]:
+def described_anchors(text: str | None, length: int, words: bool = False) -> tuple[np.ndarray, ...]:
     """(lead, around, first, last) of each anchor: names of what follows it and of all its windows, and their range."""
-    data = utf8(text)
-    sums = running(data)
-    at, first, last = anchors(data, sums, length)
+    sums = unit_sums(text, words)
+    at, first, last = anchors(sums, length)
     lead = mixed(stretch(sums, at, at + length // 2))
     around = mixed(stretch(sums, first, last + length) + mixed(((at - first) << 32) | (last - first)))
     return lead.view(np.int64), around.view(np.int64), first.astype(np.int32), last.astype(np.int32)
 
 
-def suffix_tokens(text: str | None, ranges: list, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def suffix_tokens(text: str | None, ranges: list, length: int, words: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two leading tokens of every suffix that starts in one of the ranges, and where it starts."""
-    sums = running(utf8(text))
+    sums = unit_sums(text, words)
     first, last = np.array([(r["first"], r["last"]) for r in ranges], np.int64).T
     at = spans(first, last - first + 1)
     half = length // 2
@@ -109,8 +114,9 @@ def equal_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.assign(edge=True)
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """(id, spans): per document, the byte ranges (start, end) covered by repeats; they may overlap."""
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                   words: bool = False) -> DataFrame:
+    """(id, spans): per document, the ranges (start, end) of bytes, or of words, covered by repeats; they may overlap."""
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -118,7 +124,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = [described_anchors(t, length) for t in batch["text"]]
+                found = [described_anchors(t, length, words) for t in batch["text"]]
                 columns = dict(zip(("lead", "around", "first", "last"), map(np.concatenate, zip(*found))))
                 yield pd.DataFrame(columns).assign(id=np.repeat(batch["id"].values, [len(f[0]) for f in found]))
 
@@ -141,7 +147,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         for batch in batches:
             for i, t, ranges in zip(batch["id"], batch["text"], batch["ranges"]):
                 ids.append(i)
-                found.append(suffix_tokens(t, ranges, length))
+                found.append(suffix_tokens(t, ranges, length, words))
                 held += len(found[-1][2])
                 if held > 1 << 20:
                     yield together(ids, found)
@@ -172,6 +178,14 @@ def covered_bytes(size: int, ranges) -> np.ndarray:
     return np.cumsum(depth[:-1]) > 0
 
 
+def without_words(data: np.ndarray, ranges) -> np.ndarray:
+    """The bytes of a text without the words that the ranges cover and the white space after them."""
+    _, starts, ends = word_hashes(data)
+    gone = covered_bytes(len(starts), ranges)
+    until = np.append(starts[1:], ends[-1:])
+    return data[~covered_bytes(len(data), [{"start": a, "end": b} for a, b in zip(starts[gone], until[gone])])]
+
+
 def removal_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Per document: its bytes, how many go in how many runs, and a digest of what stays."""
     kind = docs.schema[key].dataType.simpleString()
@@ -198,8 +212,8 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   size: str | None = "n_chars") -> DataFrame:
-    """``docs`` without repeated passages; a character cut in two goes as well.
+                   size: str | None = "n_chars", words: bool = False) -> DataFrame:
+    """``docs`` without repeated passages of ``length`` bytes, or words, or more; a character cut in two goes as well.
 
     Where ``docs`` has the column ``size``, it takes the new number of characters.
     """
@@ -207,10 +221,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [utf8(t)[~covered_bytes(len(utf8(t)), r)].tobytes().decode("utf-8", "ignore") for t, r in zip(batch["text"], batch["spans"])]
-            yield pd.DataFrame({"id": batch["id"], "cleaned": kept})
+            kept = [without_words(utf8(t), r) if words else utf8(t)[~covered_bytes(len(utf8(t)), r)] for t, r in zip(batch["text"], batch["spans"])]
+            yield pd.DataFrame({"id": batch["id"], "cleaned": [k.tobytes().decode("utf-8", "ignore") for k in kept]})
 
-    found = repeated_spans(docs, key, text, length)
+    found = repeated_spans(docs, key, text, length, words)
     held = boxed(docs, id=key, text=text).join(found, "id", "left")
     new = held.where("spans is not null").select("id", "text", "spans").mapInPandas(cleaned, f"id {kind}, cleaned string")
     joined = boxed(docs, id=key, text=text).join(new, "id", "left").withColumn("kept", F.coalesce("cleaned", "text"))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from presslab.llm import chat, fingerprints, jaccard, lexicon_bpe, packing, passages, pii, quality, revisits, suffix_dedup
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -122,6 +123,17 @@ def test_repeated_bytes_equal_a_plain_search(docs, texts):
     assert cleaned.columns == docs.columns and by_id(cleaned)[7]["text"] is None and by_id(cleaned)[0]["text"] == ""
 
 
+def test_the_pipeline_cuts_repeats_of_over_fifty_words(spark):
+    rng = random.Random(8)
+    long, short = ["of"] + words(rng, 2) + ["a", "to"] * 12 + words(rng, 1) + ["it"] * 23, words(rng, 50)
+    own = [words(rng, 60) for _ in range(4)]
+    rows = [own[0] + long + own[1], long + own[2], own[3] + short, short + own[1][:20], ["é"], None]
+    docs = spark.createDataFrame([(i, t and " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = by_id(corpus_pipeline.drop_repeated_passages(spark, docs, ""))
+    assert len(long) == 51 and len(" ".join(long)) < 400
+    assert [found[i]["text"] and found[i]["text"].split() for i in range(6)] == [own[0] + own[1], own[2], *rows[2:]]
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := WORD.findall((t or "").lower())) else set() for t in texts]
     group = list(range(len(texts)))
