@@ -45,11 +45,17 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 def list_keys(members: np.ndarray) -> np.ndarray:
-    """The index lists of a set.  Sets under 16 members may only have runs of three in common."""
+    """The index lists of a set.
+
+    Similar sets under 16 members may only have runs of three in common, and one of four
+    members and one of five only runs of two.
+    """
     smallest = members[:PREFIX]
     runs = [in_row(smallest, RUN)] if len(members) >= RUN else []
-    if 6 < len(members) < 16:
+    if 4 <= len(members) < 16:
         runs.append(in_row(smallest, RUN - 1))
+    if 4 <= len(members) <= 5:
+        runs.append(in_row(smallest, RUN - 2))
     return np.concatenate([np.zeros(0, U64), *runs])
 
 

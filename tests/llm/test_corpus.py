@@ -4,6 +4,7 @@ Names, card numbers, addresses, chat turns and damaged texts below are invented.
 """
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -145,6 +146,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert [(found[i]["n_shingles"], found[i]["component_id"]) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_similar_short_sets_share_a_list():
+    lists = lambda members: set(jaccard.list_keys(np.array(members, np.uint64)).tolist())
+    for size in range(2, 17):  # the union of both sets; each other member is missing from one of them
+        for missing in range(1, size // 5 + 1):
+            for gone in itertools.combinations(range(size), missing):
+                for side in range(1 << missing):
+                    first = [i for i in range(size) if i not in gone or side >> gone.index(i) & 1]
+                    second = [i for i in range(size) if i not in gone or not side >> gone.index(i) & 1]
+                    assert lists(first) & lists(second), (first, second)
+
+
 def test_changed_passages_are_found(spark):
     rng = random.Random(3)
     passage = words(rng, 70)
