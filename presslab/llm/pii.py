@@ -9,6 +9,8 @@ values, so records stay linked without the original.  E-mail addresses and crede
 have no fixed set of valid values; they get a keyed hash in their own shape.
 
 Whoever holds the key can undo the numbers and dates (``invert=True``), so treat it as a secret.
+Undoing can fail for one kind: card numbers of 19 digits written in groups of four, where the first 16 digits
+of the pseudonym happen to be a valid number too.
 A null text stays null.  Everything runs in Spark's own expressions, without a shuffle.
 """
 
@@ -20,14 +22,20 @@ from pyspark.sql import functions as F
 from presslab.llm.frames import boxed, settled, unboxed
 from presslab.sources.tables import read_table
 
+# How cards are written: in one run, or in groups with one kind of separator.  Three digits after
+# sixteen are the end of a long number or a security code; the check digit tells which.
+GROUPS = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (4, 4, 5), (8, 8), (6, 13)]
+WRITTEN = "|".join([r"\d{13,19}", *(mark.join(rf"\d{{{n}}}" for n in sizes) for sizes in GROUPS for mark in " -")])
+CARD = rf"(?<!\w)(?:{WRITTEN})(?!\w)"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "secret": r"(?<!\w)(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?!\w)",
+    # Digits grouped in any other way count as well, unless a card in a usual form begins among them.
+    "card": rf"{CARD}|(?<![\w-])(?!(?:\d+[ -]){{1,18}}{CARD})\d(?:[ -]?\d){{12,18}}(?![\w-])",
+    "secret": r"(?<!\w)(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128}(?!\w)",
 }
 PATTERN = "|".join(KINDS.values())
 ROUNDS = 10
@@ -100,9 +108,13 @@ def pseudonym(found: Column, key: str, invert: bool = False) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
 
     def card(d: Column) -> Column:
+        code = found.rlike(r"^\d{4}(?:[ -]\d{4}){3}[ -]\d{3}$") & (check_digit_sum(d.substr(1, 16)) % 10 == 0)
+        return bound(F.when(code, d.substr(1, 16)).otherwise(d), lambda number: card_number(number, d))
+
+    def card_number(d: Column, written: Column) -> Column:
         payload = permuted_digits(d.substr(F.lit(1), F.length(d) - 1), key, "card", invert)
         full = bound(payload, lambda p: F.concat(p, F.pmod(10 - check_digit_sum(F.concat(p, F.lit("0"))), F.lit(10)).cast("string")))
-        return F.when(check_digit_sum(d) % 10 == 0, in_place(found, full)).otherwise(found)
+        return F.when(check_digit_sum(d) % 10 == 0, in_place(found, F.concat(full, written.substr(F.length(d) + 1, F.lit(3))))).otherwise(found)
 
     def phone(d: Column) -> Column:
         code = F.length(d) - 10
@@ -127,10 +139,11 @@ def pseudonym(found: Column, key: str, invert: bool = False) -> Column:
         return F.coalesce(F.date_format(moved, form), found)
 
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 512)
+    secret = digest.substr(F.lit(1), F.length(found))
     name = F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 256)
     email = F.concat(F.lit("u"), F.substring(name, 1, 16), F.lit("@m"), F.substring(name, 17, 8), F.lit(".example"))
     return (F.when(is_kind("email"), found if invert else email)
-            .when(is_kind("secret"), found if invert else digest.substr(F.lit(1), F.length(found)))
+            .when(is_kind("secret"), found if invert else F.when(found == F.upper(found), F.upper(secret)).otherwise(secret))
             .when(is_kind("ip"), bound(F.split(found, r"\."), address))
             .when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), date("yyyy-MM-dd"))
             .when(found.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), date("dd.MM.yyyy"))

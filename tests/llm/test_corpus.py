@@ -79,6 +79,22 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert all(back[i] == t for i, t in rows if i != 6)
 
 
+def test_cards_beside_other_digits_and_upper_case_credentials_are_hidden(spark):
+    # Made-up texts around the well-known test numbers of card networks, and a made-up credential.
+    number, secret = "4111 1111 1111 1111", "0123456789ABCDEF" * 2
+    texts = [f"card {number} 12/27", f"{number} 123", "order 12 4111111111111111", "3782 822463 10005 7", f"x {number.replace(' ', '-')} 5",
+             "41111 11111 111111", f"key {secret}", f"key {secret.lower()}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = pii.hide_personal_data(docs)
+    found = [r["text"] for _, r in sorted(by_id(hidden).items())]
+    shape = lambda t: re.sub(r"\d", "0", t)
+    assert all(a != b and shape(a) == shape(b) for a, b in zip(texts[:6], found))
+    assert found[0].endswith(" 12/27") and found[1].endswith(" 123") and found[2].startswith("order 12 ") and found[3].endswith(" 7")
+    assert found[0][5:24] == found[1][:19] and found[6] != texts[6] and found[6][4:] == found[7][4:].upper()
+    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, invert=True).collect()}
+    assert [back[i] for i in range(6)] == texts[:6]
+
+
 def test_fingerprints_follow_likeness(docs):
     marked = by_id(fingerprints.with_fingerprint(docs, fingerprints.lexicon(docs, most_share=0.5)))
     alike = lambda a, b: sum(marked[a]["fingerprint"][k:k + 8] == marked[b]["fingerprint"][k:k + 8] for k in range(0, 128, 8)) / 16
