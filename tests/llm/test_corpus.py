@@ -182,6 +182,24 @@ def test_changed_passages_are_found(spark):
     assert found and {(r["doc_id"], r["other_doc_id"]) for r in found} == {(2, 1)} and max(r["end"] - r["start"] for r in found) >= 68
 
 
+def test_passages_near_each_other_are_judged_one_by_one(spark):
+    rng = random.Random(4)
+    one, two = words(rng, 300), words(rng, 300)
+    rows = [(1, one + two), (2, one + words(rng, 300) + two), (3, one[:60] + words(rng, 200) + two[:60])]
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
+    places = {(r["doc_id"], r["start"], r["end"], r["other_start"], r["other_end"]) for r in found}
+    assert places == {(2, 0, 300, 0, 300), (2, 600, 900, 300, 600), (3, 0, 60, 0, 60), (3, 260, 320, 300, 360)}
+
+
+def test_dense_parts_equal_a_plain_search():
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        same = rng.random(40) < rng.choice([0.5, 0.8, 0.9], 40)
+        spans = [b - a for a in range(40) for b in range(a + 10, 41) if same[a:b].sum() >= 0.8 * (b - a) and same[a] and same[b - 1]]
+        found = passages.dense_parts(same, 0.8, 10)
+        assert bool(found) == bool(spans) and all(same[a:b].sum() >= 0.8 * (b - a) - 1e-6 for a, b in found)
+
+
 def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP_WORDS", 2000)
     chains = spark.createDataFrame([(i, 0, [5, 40], [i, i + 35]) for i in range(1, 301)], "id long, other long, here array<int>, there array<int>")
