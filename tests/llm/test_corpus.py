@@ -200,6 +200,17 @@ def test_dense_parts_equal_a_plain_search():
         assert bool(found) == bool(spans) and all(same[a:b].sum() >= 0.8 * (b - a) - 1e-6 for a, b in found)
 
 
+def test_passages_meet_a_document_that_holds_them_whole(spark):
+    rng = random.Random(6)
+    parts = [words(rng, 40) for _ in range(4)]
+    whole, own = sum(parts, []), words(rng, 70)
+    rows = [*(words(rng, 50) + p + words(rng, 50) for p in parts), words(rng, 9) + whole, words(rng, 30) + whole + words(rng, 5),
+            own + words(rng, 80) + own, words(rng, 10) + own + words(rng, 90) + own]
+    found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")).collect()
+    places = {(r["doc_id"], r["start"], r["end"], r["other_doc_id"], r["other_start"], r["other_end"]) for r in found}
+    assert places == {(5, 30, 190, 4, 9, 169), (6, 150, 220, 6, 0, 70), (7, 10, 80, 6, 0, 70), (7, 170, 240, 6, 0, 70)}
+
+
 def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP_WORDS", 2000)
     chains = spark.createDataFrame([(i, 0, [5, 40], [i, i + 35]) for i in range(1, 301)], "id long, other long, here array<int>, there array<int>")
