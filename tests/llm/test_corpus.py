@@ -211,6 +211,21 @@ def test_passages_meet_a_document_that_holds_them_whole(spark):
     assert places == {(5, 30, 190, 4, 9, 169), (6, 150, 220, 6, 0, 70), (7, 10, 80, 6, 0, 70), (7, 170, 240, 6, 0, 70)}
 
 
+def test_passages_with_spread_changes_are_found(spark):
+    rng = random.Random(7)
+    rows, cases = [], []
+    for every in (5, 6, 8, 10, 12, 20):  # one word in so many is another one
+        for _ in range(60):
+            passage = words(rng, rng.randint(50, 100))
+            changed = [f"new{rng.randrange(10**5)}" if k % every == every // 2 else w for k, w in enumerate(passage)]
+            rows += [words(rng, 40) + passage + words(rng, 40), words(rng, 40) + changed + words(rng, 40)]
+            cases.append((every, len(rows) - 1))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"] for r in passages.shared_passages(docs).collect() if r["other_doc_id"] == r["doc_id"] - 1}
+    share = {every: sum(i in found for e, i in cases if e == every) / 60 for every in (5, 6, 8, 10, 12, 20)}
+    assert share[6] > 0.9 and min(share[e] for e in (8, 10, 12, 20)) > 0.96, share
+
+
 def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP_WORDS", 2000)
     chains = spark.createDataFrame([(i, 0, [5, 40], [i, i + 35]) for i in range(1, 301)], "id long, other long, here array<int>, there array<int>")
