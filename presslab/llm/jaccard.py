@@ -12,7 +12,7 @@ all lists of one leader are compared together.  The set relations save most of t
 * the leader's overlaps are counted first, and every set that links to it needs no further
   comparison with the others that do, because they are in one component already;
 * for the rest, one walk over the index lists of a set's members gives its overlap with
-  all other sets at once, and lists are entered where sizes allow a link.
+  all other sets at once.  Every list is read whole, and each set is counted by itself.
 
 Large groups are cut into blocks that meet pairwise, so memory does not grow with a group.
 """
