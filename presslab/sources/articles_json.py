@@ -6,20 +6,18 @@ with microseconds, at most ``max_records`` rows per file, appended through
 Spark's committed file output.
 
 Reading: files may hold a JSON array of objects, JSON Lines, or indented objects
-concatenated without separators.  Each file is cut into its top-level records in
-a Spark task (a file of the last two layouts cannot be split, as with any
-multi-line JSON reader); Spark's ``from_json`` then applies the declared schema
-and flags malformed records, which are counted instead of dropped silently.
+concatenated without separators, and records cut off in the middle; ``json_records``
+finds the records.  Spark's ``from_json`` then applies the declared schema and flags
+malformed records, which are kept and counted instead of dropped silently.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from presslab.sources.json_records import json_record_texts
+from presslab.sources.messages import text_kinds_ok
 from presslab.sources.tables import SCHEMAS
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -37,98 +35,43 @@ def read_articles_jsonl(spark: SparkSession, path: str, schema: str = ARTICLE_SC
     return spark.read.schema(schema).option("timestampNTZFormat", TS_FORMAT).json(path)
 
 
-def _scan_to_end(text: str, i: int) -> int:
-    """End of a brace-balanced chunk starting at ``i`` (strings respected); len(text) if unbalanced."""
-    depth, in_str, esc = 0, False, False
-    n = len(text)
-    while i < n:
-        ch = text[i]
-        if in_str:
-            if esc:
-                esc = False
-            elif ch == "\\":
-                esc = True
-            elif ch == '"':
-                in_str = False
-        elif ch == '"':
-            in_str = True
-        elif ch in "{[":
-            depth += 1
-        elif ch in "}]":
-            depth -= 1
-            if depth <= 0:
-                return i + 1
-        i += 1
-    return n
-
-
-def split_json_records(text: str) -> list[str]:
-    """Top-level records of a file: array elements, or concatenated / line-separated values.
-
-    Well-formed values are found with the C JSON scanner; a malformed one is cut at
-    the end of its brace-balanced span (or the end of the file) and returned as is,
-    so the schema step can report it.
-    """
-    raw_decode = json.JSONDecoder().raw_decode
-    out: list[str] = []
-    n = len(text)
-    i = 0
-    while i < n and text[i].isspace():
-        i += 1
-    in_array = i < n and text[i] == "["
-    if in_array:
-        i += 1
-    while i < n:
-        while i < n and (text[i].isspace() or (in_array and text[i] == ",")):
-            i += 1
-        if i >= n:
-            break
-        if in_array and text[i] == "]":
-            i += 1
-            in_array = False
-            continue
-        try:
-            _, end = raw_decode(text, i)
-        except ValueError:
-            end = _scan_to_end(text, i)
-        out.append(text[i:end])
-        i = end
-    return out
-
-
-def _records_batches(batches):
-    for pdf in batches:
-        paths, pos, recs = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            text = bytes(content).decode("utf-8", errors="replace")
-            for k, r in enumerate(split_json_records(text)):
-                paths.append(path)
-                pos.append(k)
-                recs.append(r)
-        yield pd.DataFrame({"path": paths, "pos": pd.Series(pos, dtype="int32"), "record": recs})
-
-
 def read_articles_json(spark: SparkSession, path: str, schema: str = ARTICLE_SCHEMA):
     """Read article JSON in any of the three layouts.
 
     Returns ``(records, rejects)``: well-formed records with the declared schema,
-    and (path, pos, record) of every malformed one.
+    and (path, record) of every malformed one.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    pieces = files.mapInPandas(_records_batches, "path string, pos int, record string")
-    parsed = pieces.withColumn("j", F.from_json(
+    names = [f.split()[0] for f in schema.split(", ")]
+    parsed = json_record_texts(spark, path, names).withColumn("j", F.from_json(
         "record", schema + ", _corrupt string",
         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "timestampNTZFormat": TS_FORMAT}))
-    from presslab.sources.messages import text_kinds_ok
     variant = F.try_parse_json("record")
     bad = (F.col("j").isNull() | F.col("j._corrupt").isNotNull() | ~F.trim("record").startswith("{")
            | variant.isNull() | ~text_kinds_ok(variant))
-    names = [f.split()[0] for f in schema.split(", ")]
     records = parsed.where(~bad).select(*[F.col(f"j.{c}").alias(c) for c in names])
-    rejects = parsed.where(bad).select("path", "pos", "record")
+    rejects = parsed.where(bad).select("path", "record")
     return records, rejects
 
 
+def load_articles(spark: SparkSession, path: str, report_dir: str) -> DataFrame:
+    """The well-formed records at ``path``; malformed ones and their number per file go to ``report_dir``."""
+    records, rejects = read_articles_json(spark, path)
+    rejects.write.parquet(f"{report_dir}/rejects")
+    spark.read.parquet(f"{report_dir}/rejects").groupBy("path").agg(F.count(F.lit(1)).alias("malformed")).write.parquet(f"{report_dir}/report")
+    return records
+
+
+def repair_article_store(spark: SparkSession, path: str, store_dir: str) -> DataFrame:
+    """A new store of the whole records at ``path``; each row also tells how many records were lost.
+
+    Whole records are written to ``store_dir``/articles, the rest of each broken one with
+    its file to ``store_dir``/rejects.
+    """
+    write_articles_jsonl(load_articles(spark, path, store_dir), f"{store_dir}/articles")
+    lost = spark.read.parquet(f"{store_dir}/rejects").agg(F.count(F.lit(1))).scalar()
+    return read_articles_jsonl(spark, f"{store_dir}/articles").withColumn("lost_records", lost)
+
+
 def export_articles(spark: SparkSession, articles: DataFrame, folder: str, max_records: int = 3600) -> DataFrame:
     """Append the collection to ``folder`` as JSON Lines and return the folder read back."""
     write_articles_jsonl(articles, folder, max_records=max_records, mode="append")

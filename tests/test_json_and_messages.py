@@ -4,8 +4,8 @@ import datetime as dt
 import json
 import os
 
-from presslab.sources.articles_json import (export_articles, read_articles_json, read_articles_jsonl,
-                                            split_json_records)
+from presslab.sources.articles_json import export_articles, read_articles_json, read_articles_jsonl, repair_article_store
+from presslab.sources.json_records import json_record_texts, split_json_records
 from presslab.sources.messages import decode_messages
 from presslab.sources.tables import SCHEMAS
 
@@ -32,9 +32,9 @@ def test_split_records_handles_layouts():
     lines = "\n".join(json.dumps(o) for o in objs) + "\n"
     concat = "".join(json.dumps(o, indent=4, ensure_ascii=False) for o in objs)
     for text in (array, lines, concat):
-        assert [json.loads(x) for x in split_json_records(text)] == objs
+        assert [json.loads(x) for x in split_json_records(text, objs[0])] == objs
     broken = concat + '{"article_id": 9, "title": "cut'
-    pieces = split_json_records(broken)
+    pieces = split_json_records(broken, objs[0])
     assert len(pieces) == 4 and pieces[-1].startswith('{"article_id": 9')
 
 
@@ -51,6 +51,50 @@ def test_read_three_layouts_and_count_malformed(spark, tmp_dir):
     assert rejects.count() == 3
 
 
+def test_a_cut_anywhere_costs_one_record():
+    # Records made up for the test: braces, quotes, nested objects and field names inside values.
+    rows = [{"article_id": 1, "title": 'a {"title": 1} \\', "category": ["x", "{"]}, {"article_id": 2, "content": "long enough", "meta": {"title": "in"}, "more": [{}, {"k": 1}]},
+            {"article_id": 3, "content": "}{ \n,]", "img_count": 3}]
+    for indent, before, between, after in ((None, "[", ",\n", "]"), (None, "", "\n", "\n"), (2, "", "", "")):
+        texts = [json.dumps(r, indent=indent) for r in rows]
+        for victims in ((0,), (1,), (2,), (0, 1), (1, 2)):
+            for at in range(12, 40):
+                cut = [t[:at] if k in victims else t for k, t in enumerate(texts)]
+                found = split_json_records(before + between.join(cut) + after, ["article_id", "title", "content", "category", "img_count"])
+                assert len(found) == 3 and [f for k, f in enumerate(found) if k not in victims] == [t for k, t in enumerate(texts) if k not in victims]
+
+
+def test_text_outside_of_records_is_reported():
+    assert split_json_records('ping\n{"a": 1}\npong\n{"a": 2}\n\n{}\n17', ["a"]) == ["ping", '{"a": 1}', "pong", '{"a": 2}', "{}", "17"]
+    assert split_json_records("", ["a"]) == split_json_records("[\n]\n", ["a"]) == []
+
+
+def test_records_across_byte_ranges(spark, tmp_dir):
+    rows = [{"x": {"a": i}, "a": "é{" * (i % 40), "b": [i]} if i % 3 else {"a": i, "b": "{}" * 300} for i in range(400)]
+    for name, text in (("lines", "\n".join(map(json.dumps, rows))), ("array", json.dumps(rows)), ("joined", "".join(map(json.dumps, rows)))):
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        found = [(r["path"][-5:], r["record"]) for r in json_record_texts(spark, tmp_dir, ["a", "b"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found) == sorted((name, json.dumps(r)) for name in ("lines", "array", "oined") for r in rows)
+
+
+def test_a_repaired_store_needs_no_repair(spark, tmp_dir):
+    texts = [json.dumps(_as_json(r), ensure_ascii=False) for r in ROWS]
+    os.mkdir(f"{tmp_dir}/crawl")
+    with open(f"{tmp_dir}/crawl/a.json", "w", encoding="utf-8") as f:
+        f.write("[" + ",\n".join([texts[0], texts[1][:40], texts[2]]))
+    first = repair_article_store(spark, f"{tmp_dir}/crawl", f"{tmp_dir}/one")
+    again = repair_article_store(spark, f"{tmp_dir}/one/articles", f"{tmp_dir}/two")
+    assert sorted(map(tuple, first.collect())) == [(*ROWS[0], 1), (*ROWS[2], 1)]
+    assert sorted(map(tuple, again.collect())) == [(*ROWS[0], 0), (*ROWS[2], 0)]
+    assert [r["record"] for r in spark.read.parquet(f"{tmp_dir}/one/rejects").collect()] == [texts[1][:40].rstrip()]
+
+
 def test_export_round_trip_and_append(spark, tmp_dir):
     df = spark.createDataFrame(ROWS * 5, SCHEMAS["articles"])
     out = os.path.join(tmp_dir, "export")
