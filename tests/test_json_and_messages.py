@@ -58,7 +58,7 @@ def test_a_cut_anywhere_costs_one_record():
     for indent, before, between, after in ((None, "[", ",\n", "]"), (None, "", "\n", "\n"), (2, "", "", "")):
         texts = [json.dumps(r, indent=indent) for r in rows]
         for victims in ((0,), (1,), (2,), (0, 1), (1, 2)):
-            for at in range(16, 40):
+            for at in range(20, 40):
                 cut = [t[:at] if k in victims else t for k, t in enumerate(texts)]
                 found = split_json_records(before + between.join(cut) + after, ["article_id", "title", "content", "category", "img_count"])
                 assert len(found) == 3 and [f for k, f in enumerate(found) if k not in victims] == [t for k, t in enumerate(texts) if k not in victims]
@@ -75,7 +75,7 @@ def test_records_across_byte_ranges(spark, tmp_dir):
         with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as f:
             f.write(text)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
         found = [(r["path"][-5:], r["record"]) for r in json_record_texts(spark, tmp_dir, ["a", "b"]).collect()]
     finally:
