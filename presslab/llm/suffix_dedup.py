@@ -27,11 +27,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presslab.llm.frames import boxed, unboxed
 from presslab.llm.hashing import U64, mixed, running, running_words, stretch, word_hashes
+from presslab.llm.membership import split_by_ids
 from presslab.llm.tokens import spans
 from presslab.session import checkpoint_root
 from presslab.sources.tables import read_table
@@ -129,14 +130,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                 yield pd.DataFrame(columns).assign(id=np.repeat(batch["id"].values, [len(f[0]) for f in found]))
 
     every = source.mapInPandas(find_anchors, f"lead long, around long, first int, last int, id {kind}")
-    leads = every.groupBy("lead").count().where("count > 1").select("lead")
+    # Stored on its own, so that Spark may split a lead that many anchors share.
+    leads = every.groupBy("lead").count().where("count > 1").select("lead").checkpoint()
     likely = every.join(leads, "lead", "left_semi").checkpoint()
     classes = likely.groupBy("lead", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one"))
     whole = (likely.join(classes.where("copies > 1").select("lead", "around"), ["lead", "around"], "left_semi")
              .select("id", "first", F.col("last").alias("final")))
     contested = classes.groupBy("lead").count().where("count > 1").select("lead")
     open_ranges = (classes.join(contested, "lead", "left_semi").select("one.*").groupBy("id")
-                   .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+                   .agg(F.collect_list(F.struct("first", "last")).alias("ranges")).checkpoint())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def together(ids, found) -> pd.DataFrame:
@@ -155,7 +157,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         if ids:
             yield together(ids, found)
 
-    suffixes = source.join(open_ranges, "id").mapInPandas(cut, f"token long, next long, at int, id {kind}")
+    concerned, _ = split_by_ids(source, open_ranges)
+    suffixes = concerned.join(open_ranges, "id").mapInPandas(cut, f"token long, next long, at int, id {kind}")
     order = ["token", "next", "id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = (suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
@@ -187,8 +190,13 @@ def without_words(data: np.ndarray, ranges) -> np.ndarray:
 
 
 def removal_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """Per document: its bytes, how many go in how many runs, and a digest of what stays."""
+    """Per document: its bytes, how many go in how many runs, a digest of what stays, and the text that stays.
+
+    Characters of which a part goes are left out of the text, not of the digest.  Only
+    documents with repeats are moved and cut; the others are read once more where they lie.
+    """
     kind = docs.schema[key].dataType.simpleString()
+    columns = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string"
 
     def digested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -196,14 +204,18 @@ def removal_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             for t, ranges in zip(batch["text"], batch["spans"]):
                 data = utf8(t)
                 gone = covered_bytes(len(data), ranges)
+                kept = data[~gone].tobytes()
                 rows.append((len(data), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()),
-                             hashlib.sha256(data[~gone].tobytes()).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(id=batch["id"].values)
+                             hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]).assign(id=batch["id"].values)
 
-    source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    found = source.join(repeated_spans(docs, key, text, length), "id", "left").mapInPandas(
-        digested, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return found.withColumnRenamed("id", key)
+    source = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    repeats = repeated_spans(docs, key, text, length).checkpoint()
+    concerned, others = split_by_ids(source, repeats)
+    cut = concerned.join(repeats, "id", "left").mapInPandas(digested, f"id {kind}, {columns}")
+    whole = others.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+                          F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), "text")
+    return whole.unionByName(cut).withColumnRenamed("id", key)
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,18 +229,21 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
 
     Where ``docs`` has the column ``size``, it takes the new number of characters.
     """
-    kind = docs.schema[key].dataType.simpleString()
-
-    def cleaned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            kept = [without_words(utf8(t), r) if words else utf8(t)[~covered_bytes(len(utf8(t)), r)] for t, r in zip(batch["text"], batch["spans"])]
-            yield pd.DataFrame({"id": batch["id"], "cleaned": [k.tobytes().decode("utf-8", "ignore") for k in kept]})
-
-    found = repeated_spans(docs, key, text, length, words)
-    held = boxed(docs, id=key, text=text).join(found, "id", "left")
-    new = held.where("spans is not null").select("id", "text", "spans").mapInPandas(cleaned, f"id {kind}, cleaned string")
-    joined = boxed(docs, id=key, text=text).join(new, "id", "left").withColumn("kept", F.coalesce("cleaned", "text"))
-    values = {text: F.col("kept")}
-    if size in docs.columns:
-        values[size] = F.length("kept").cast(docs.schema[size].dataType)
-    return unboxed(joined, **values)
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        data = [utf8(t) for t in texts]
+        kept = [without_words(d, r) if words else d[~covered_bytes(len(d), r)] for d, r in zip(data, spans)]
+        return pd.Series([k.tobytes().decode("utf-8", "ignore") for k in kept], dtype=object)
+
+    def renewed(rows: DataFrame, new: Column) -> DataFrame:
+        made = rows.withColumn("new", new)
+        values = {text: F.col("new")}
+        if size in docs.columns:
+            values[size] = F.length("new").cast(docs.schema[size].dataType)
+        return unboxed(made, **values)
+
+    repeats = repeated_spans(docs, key, text, length, words).checkpoint()
+    concerned, others = split_by_ids(boxed(docs, id=key, text=text), repeats)
+    matched = concerned.join(repeats, "id", "left")
+    return renewed(others, F.col("text")).unionByName(
+        renewed(matched, F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned("text", "spans"))))

@@ -4,6 +4,7 @@ Names, card numbers, addresses, chat turns and damaged texts below are invented.
 """
 
 import collections
+import hashlib
 import itertools
 import os
 import random
@@ -135,7 +136,10 @@ def test_repeated_bytes_equal_a_plain_search(docs, texts):
         for k in range(len(b) - 399):
             if seen[b[k:k + 400]] > 1:
                 gone[k:k + 400] = True
-        assert (found[i]["n_bytes"], found[i]["n_removed"]) == (len(b), gone.sum())
+        edges = np.diff(gone.astype(int), prepend=0)
+        kept = bytes(np.frombuffer(b, np.uint8)[~gone])
+        assert [found[i][c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "text")] == [
+            len(b), gone.sum(), (edges == 1).sum(), hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")]
     cleaned = suffix_dedup.remove_repeats(docs)
     assert cleaned.columns == docs.columns and by_id(cleaned)[7]["text"] is None and by_id(cleaned)[0]["text"] == ""
 
