@@ -1,14 +1,17 @@
 """Format-preserving pseudonyms for personal data in documents.
 
-One pattern finds e-mail addresses, phone numbers, payment cards, social security
-numbers, IPv4 addresses, dates and hexadecimal credentials.  Numbers and dates that pass
-their own validity test (check digit, octet range, calendar) go through a keyed Feistel
+One pattern finds e-mail addresses, phone numbers, payment cards, bank accounts (IBAN),
+social security numbers, internet addresses, dates and hexadecimal credentials.  Numbers
+and dates that pass their own validity test (check digits, octet range, calendar) go through a keyed Feistel
 permutation of their format: the result is another valid value written the same way.  A
 permutation gives equal values equal pseudonyms in every document and never merges two
-values, so records stay linked without the original.  E-mail addresses and credentials
+values, so records stay linked without the original.  E-mail and IPv6 addresses and credentials
 have no fixed set of valid values; they get a keyed hash in their own shape.
 
 Whoever holds the key can undo the numbers and dates (``invert=True``), so treat it as a secret.
+It comes from the session's setting ``spark.presslab.pseudonym.key``; without one, each run
+draws a random key that nobody keeps, and pseudonyms of different runs are not linked.
+Days and months without a leading zero may come back with one.
 Undoing can fail for one kind: card numbers of 19 digits written in groups of four, where the first 16 digits
 of the pseudonym happen to be a valid number too.
 A null text stays null.  Everything runs in Spark's own expressions, without a shuffle.
@@ -16,6 +19,8 @@ A null text stays null.  Everything runs in Spark's own expressions, without a s
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +32,23 @@ from presslab.sources.tables import read_table
 GROUPS = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 3, 3, 3), (4, 4, 5), (8, 8), (6, 13)]
 WRITTEN = "|".join([r"\d{13,19}", *(mark.join(rf"\d{{{n}}}" for n in sizes) for sizes in GROUPS for mark in " -")])
 CARD = rf"(?<!\w)(?:{WRITTEN})(?!\w)"
+MONTHS = "ledna února března dubna května června července srpna září října listopadu prosince".split()
+DATES = {
+    "iso": r"\d{4}-\d{2}-\d{2}(?:(?=T\d{2}:)|(?![\w/-]))",
+    "dotted": r"\d{1,2}\. ?\d{1,2}\. ?\d{4}(?![\w/-])",
+    "slashed": r"\d{2}/\d{2}/\d{4}(?![\w/-])",
+    "named": rf"\d{{1,2}}\. (?:{'|'.join(MONTHS)}) \d{{4}}(?!\w)",
+}
+HEX = "[0-9A-Fa-f]{1,4}"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "phone": r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-])",
+    "date": rf"(?<![\w./-])(?:{'|'.join(DATES.values())})",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+    "ipv6": rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|{HEX}(?::{HEX}){{1,5}}::(?:{HEX}(?::{HEX}){{0,4}})?)(?![\w:])",
+    "abroad": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)",
     # Digits grouped in any other way count as well, unless a card in a usual form begins among them.
     "card": rf"{CARD}|(?<![\w-])(?!(?:\d+[ -]){{1,18}}{CARD})\d(?:[ -]?\d){{12,18}}(?![\w-])",
     "secret": r"(?<!\w)(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128}(?!\w)",
@@ -102,6 +118,14 @@ def check_digit_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.sequence(F.lit(0), F.length(digits) - 1), weighted), F.lit(0), lambda a, b: a + b)
 
 
+def rest_of_97(written: Column) -> Column:
+    """The remainder by 97 of digits and letters, a letter counting as two digits from A = 10."""
+    def add(total: Column, i: Column) -> Column:
+        char = written.substr(i, F.lit(1))
+        return F.when(char.rlike("[0-9]"), total * 10 + F.ascii(char) - 48).otherwise(total * 100 + F.ascii(char) - 55) % 97
+    return F.aggregate(F.sequence(F.lit(1), F.length(written)), F.lit(0), add)
+
+
 def pseudonym(found: Column, key: str, invert: bool = False) -> Column:
     """The replacement for one match; the match itself where it fails its validity test."""
     is_kind = lambda kind: found.rlike(f"^(?:{KINDS[kind]})$")
@@ -128,18 +152,47 @@ def pseudonym(found: Column, key: str, invert: bool = False) -> Column:
                                                           for h in ("a", "b") for high in (True, False)]))
         return F.when(valid, written).otherwise(found)
 
-    def date(form: str) -> Column:
-        day = F.try_to_date(found, form)
+    def account(plain: Column) -> Column:
+        valid = (rest_of_97(F.concat(plain.substr(F.lit(5), F.length(plain) - 4), plain.substr(1, 4))) == 1) & (F.length(digits) > 4)
+        country, own = plain.substr(1, 2), digits.substr(F.lit(3), F.length(digits) - 2)
+
+        def checked(hidden: Column) -> Column:  # the account's digits in place, under a zero check number
+            code = bound(F.regexp_replace(hidden, " ", ""), lambda h: 98 - rest_of_97(F.concat(h.substr(F.lit(5), F.length(h) - 4), country, F.lit("00"))))
+            return F.concat(country, F.lpad(code.cast("string"), 2, "0"), hidden.substr(F.lit(5), F.length(hidden) - 4))
+
+        return F.when(valid, bound(in_place(found, F.concat(F.lit("00"), permuted_digits(own, key, "iban", invert))), checked)).otherwise(found)
+
+    def foreign_number(code: Column) -> Column:
+        return in_place(found, F.concat(digits.substr(F.lit(1), code), permuted_digits(
+            digits.substr(code + 1, F.length(digits) - code), key, "phone", invert)))
+
+    def moved_day(day: Column) -> Column:
         offset = F.datediff(day, F.lit(CYCLE_START).cast("date"))
         cycle = F.floor(offset / CYCLE_DAYS)
         place = F.pmod(offset, F.lit(CYCLE_DAYS))
         pair = permuted(F.floor(place / CYCLE_SPLIT), place % CYCLE_SPLIT, CYCLE_DAYS // CYCLE_SPLIT, CYCLE_SPLIT, key, "date", invert)
-        moved = bound(pair, lambda p: F.date_add(F.lit(CYCLE_START).cast("date"),
-                                                 (cycle * CYCLE_DAYS + p["a"] * CYCLE_SPLIT + p["b"]).cast("int")))
-        return F.coalesce(F.date_format(moved, form), found)
+        return bound(pair, lambda p: F.date_add(F.lit(CYCLE_START).cast("date"),
+                                                (cycle * CYCLE_DAYS + p["a"] * CYCLE_SPLIT + p["b"]).cast("int")))
+
+    def date(form: str) -> Column:
+        return F.coalesce(F.date_format(bound(F.try_to_date(found, form), moved_day), form), found)
+
+    def day_first() -> Column:
+        """Days above 12 written before the month; moved on until the day is above 12 again, so no other form is hit."""
+        further = F.aggregate(F.sequence(F.lit(1), F.lit(60)), moved_day(F.try_to_date(found, "dd/MM/yyyy")),
+                              lambda day, _: F.when(F.dayofmonth(day) > 12, day).otherwise(moved_day(day)))
+        return F.coalesce(F.date_format(further, "dd/MM/yyyy"), found)
+
+    def named_date() -> Column:
+        names = F.array(*map(F.lit, MONTHS))
+        part = F.split(found, r"\.? ")
+        day = F.try_to_date(F.concat_ws("-", part[2], F.array_position(names, part[1]).cast("string"), part[0]), "yyyy-M-d")
+        return F.coalesce(bound(moved_day(day), lambda d: F.concat(F.dayofmonth(d), F.lit(". "), F.get(names, F.month(d) - 1), F.lit(" "), F.date_format(d, "yyyy"))), found)
 
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 512)
     secret = digest.substr(F.lit(1), F.length(found))
+    letter = lambda i: F.when(found.substr(i, F.lit(1)) == ":", ":").otherwise(digest.substr(i, F.lit(1)))
+    shaped = F.array_join(F.transform(F.sequence(F.lit(1), F.length(found)), letter), "")
     name = F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 256)
     email = F.concat(F.lit("u"), F.substring(name, 1, 16), F.lit("@m"), F.substring(name, 17, 8), F.lit(".example"))
     return (F.when(is_kind("email"), found if invert else email)
@@ -147,13 +200,25 @@ def pseudonym(found: Column, key: str, invert: bool = False) -> Column:
             .when(is_kind("ip"), bound(F.split(found, r"\."), address))
             .when(found.rlike(r"^\d{4}-\d{2}-\d{2}$"), date("yyyy-MM-dd"))
             .when(found.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), date("dd.MM.yyyy"))
+            .when(found.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), date("d.M.yyyy"))
+            .when(found.rlike(rf"^(?:{DATES['dotted']})$"), date("d. M. yyyy"))
+            .when(found.rlike("^(?:1[3-9]|[23][0-9])/"), day_first())
             .when(found.rlike(r"^\d{2}/\d{2}/\d{4}$"), date("MM/dd/yyyy"))
+            .when(is_kind("date"), named_date())
+            .when(is_kind("iban"), bound(F.regexp_replace(found, " ", ""), account))
+            .when(is_kind("ipv6"), found if invert else shaped)
             .when(is_kind("ssn"), in_place(found, permuted_digits(digits, key, "ssn", invert)))
             .when(is_kind("phone"), bound(digits, phone))
+            .when(is_kind("abroad"), foreign_number(F.least(F.length(F.regexp_extract(found, r"^\+(\d+)", 1)), F.lit(3))))
             .otherwise(bound(digits, card)))
 
 
-def pseudonymised(docs: DataFrame, text: str = "text", key: str = "corpus", invert: bool = False) -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The session's own key, or a random one for this run."""
+    return spark.conf.get("spark.presslab.pseudonym.key", None) or secrets.token_hex(32)
+
+
+def pseudonymised(docs: DataFrame, key: str, text: str = "text", invert: bool = False) -> DataFrame:
     """``docs`` boxed (see ``frames``) with ``clean`` (the new text), ``n_found`` and ``n_replaced``."""
     found = settled(boxed(docs, text=text), found=F.regexp_extract_all("text", F.lit(f"({PATTERN})"), F.lit(0)))
     swapped = settled(found, swapped=F.transform("found", lambda m: pseudonym(m, key, invert)))
@@ -165,15 +230,16 @@ def pseudonymised(docs: DataFrame, text: str = "text", key: str = "corpus", inve
                    ).drop("text", "found", "swapped")
 
 
-def hide_personal_data(docs: DataFrame, text: str = "text", length: str | None = "n_chars", key: str = "corpus") -> DataFrame:
+def hide_personal_data(docs: DataFrame, text: str = "text", length: str | None = "n_chars", key: str | None = None) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and, where it has that column, ``length`` to match."""
+    key = key or secret_key(docs.sparkSession)
     new = {text: F.col("clean")}
     if length in docs.columns:
         new[length] = F.length("clean").cast(docs.schema[length].dataType)
-    return unboxed(pseudonymised(docs, text, key), **new)
+    return unboxed(pseudonymised(docs, key, text), **new)
 
 
 def pseudonym_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document with its personal data under pseudonyms."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymised(docs).select(F.col("row.doc_id").alias("doc_id"), F.col("clean").alias("text"), "n_found", "n_replaced")
+    return pseudonymised(docs, secret_key(spark)).select(F.col("row.doc_id").alias("doc_id"), F.col("clean").alias("text"), "n_found", "n_replaced")
