@@ -12,7 +12,10 @@ all lists of one leader are compared together.  The set relations save most of t
 * the leader's overlaps are counted first, and every set that links to it needs no further
   comparison with the others that do, because they are in one component already;
 * for the rest, one walk over the index lists of a set's members gives its overlap with
-  all other sets at once.  Every list is read whole, and each set is counted by itself.
+  all other sets at once.  Sets are numbered by size, so each list is entered at the first
+  set that is large enough and left at the last that is small enough;
+* the overlaps of a set that links to it follow from these: the lists of members that only
+  the first set has are taken off, those of members that only the second has are added.
 
 Large groups are cut into blocks that meet pairwise, so memory does not grow with a group.
 """
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from presslab.llm.components import components
 from presslab.llm.hashing import U64, in_row, word_hashes
+from presslab.llm.tokens import spans
 from presslab.session import checkpoint_root
 from presslab.sources.tables import read_table
 
@@ -60,30 +64,52 @@ def list_keys(members: np.ndarray) -> np.ndarray:
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links (i, j) that connect the same sets as all pairs with at least ``percent`` similarity."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    owner, values = np.repeat(np.arange(len(sets)), sizes)[order], values[order]
-    group = np.arange(len(sets))
+    """Links (i, j) that connect the same sets as all pairs with at least ``percent`` similarity.
+
+    The first set is the leader.
+    """
+    by_size = np.argsort([len(s) for s in sets], kind="stable")
+    ranked = [sets[i] for i in by_size]
+    sizes = np.fromiter(map(len, ranked), np.int64, len(ranked))
+    members, value = np.unique(np.concatenate(ranked), return_inverse=True)
+    # One sorted array holds all index lists; an entry is the number of the list and the set.
+    lists = np.sort(value * len(ranked) + np.repeat(np.arange(len(ranked)), sizes))
+    group = np.arange(len(ranked))
     links = []
 
-    def answers(i: int) -> np.ndarray:
-        first, last = np.searchsorted(values, sets[i], "left"), np.searchsorted(values, sets[i], "right")
-        counts = last - first
-        places = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        overlap = np.bincount(owner[places], minlength=len(sets))
-        return np.flatnonzero(overlap * 100 >= percent * (sizes + sizes[i] - overlap))
+    def listed(values: np.ndarray, low: int, high: int) -> np.ndarray:
+        """How many of the values each set has, for the sets from ``low`` to ``high``."""
+        start = np.searchsorted(members, values) * len(ranked)
+        first, last = np.searchsorted(lists, start + low), np.searchsorted(lists, start + high)
+        return np.bincount(lists[spans(first, last - first)] % len(ranked), minlength=len(ranked))
 
-    def join(i: int) -> None:
-        for j in answers(i):
+    def join(i: int, overlap: np.ndarray) -> np.ndarray:
+        found = np.flatnonzero(overlap * 100 >= percent * (sizes + sizes[i] - overlap))
+        for j in found[group[found] != group[i]]:
             if group[j] != group[i]:
-                links.append((i, int(j)))
+                links.append((int(by_size[i]), int(by_size[j])))
                 group[group == group[j]] = group[i]
-
-    join(0)
-    for i in np.flatnonzero(group != group[0]):
-        join(int(i))
+        return found
+
+    def answer(i: int) -> None:
+        """Join a set to all that it links to, and those still waiting to theirs."""
+        # Wide enough for the partners of every partner.
+        low = int(np.searchsorted(sizes, sizes[i] * percent ** 2 // 10000))
+        high = int(np.searchsorted(sizes, -(-sizes[i] * 10000 // percent ** 2), "right"))
+        overlap = listed(ranked[i], low, high)
+        waiting[i] = False
+        for j in join(i, overlap):
+            if waiting[j]:
+                waiting[j] = False
+                join(j, overlap - listed(np.setdiff1d(ranked[i], ranked[j], True), low, high) + listed(np.setdiff1d(ranked[j], ranked[i], True), low, high))
+
+    leader = int(np.flatnonzero(by_size == 0)[0])
+    waiting = np.zeros(len(ranked), bool)
+    answer(leader)
+    waiting = group != group[leader]
+    for i in range(len(ranked)):
+        if waiting[i]:
+            answer(i)
     return links
 
 
