@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.llm.tokens import WordTokens, byte_letters, spans
@@ -173,10 +173,19 @@ class TokenBytes:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = LEXICON_WORDS) -> list[str]:
-    """The ``size`` most used words that follow a space, counted over all documents."""
+    """Up to ``size`` of the most used words that follow a space, counted over all documents.
+
+    Words used equally often are taken together or not at all, so the driver gets ``size``
+    words at most, however many tasks count them.
+    """
     words = docs.select(F.explode(F.slice(F.split(text, " "), F.lit(2), F.lit((1 << 31) - 1))).alias("word"))
-    counts = words.where(~F.col("word").rlike(rf"[{SPACE}]|^$") & (F.length("word") < 64)).groupBy("word").count()
-    return [row["word"] for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+    stored = scratch_path(docs.sparkSession, "word-counts")
+    words.where(~F.col("word").rlike(rf"[{SPACE}]|^$") & (F.length("word") < 64)).groupBy("word").count().write.parquet(stored)
+    counts = docs.sparkSession.read.parquet(stored)
+    ranks = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words"))  # one row per number of uses
+    fitting = ranks.withColumn("total", F.sum("words").over(Window.orderBy(F.desc("count")))).where(F.col("total") <= size)
+    least = fitting.agg(F.min("count")).first()[0]
+    return [row["word"] for row in counts.where(F.col("count") >= least).select("word").collect()] if least else []
 
 
 def share_lexicon(spark: SparkSession, words: list[str], tokenizer: str) -> str:
