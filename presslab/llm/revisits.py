@@ -75,7 +75,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
                                                        lower_names(F.col("headers")).alias("stored"))
     revisits = known.where(F.col("status") == NOT_MODIFIED).select("capture_id", "url", "address", "at", lower_names(F.col("headers")).alias("sent"))
     joined = revisits.join(latest_response(known), "capture_id", "left").join(full, "response_id", "left")
-    agrees = [header(F.col("sent"), v).isNull() | header(F.col("sent"), v).eqNullSafe(header(F.col("stored"), v)) for v in ("etag", "last-modified")]
+    # A weak validator (W/"...") agrees with a strong one of the same value.
+    said = lambda side, name: F.regexp_replace(header(F.col(side), name), "^W/", "")
+    agrees = [said("sent", v).isNull() | said("sent", v).eqNullSafe(said("stored", v)) for v in ("etag", "last-modified")]
     outcome = F.when(F.col("response_id").isNull(), "missing").when(agrees[0] & agrees[1], "resolved").otherwise("changed")
     new = F.filter("sent", lambda e: ~e["name"].isin(*ABOUT_THE_BYTES))
     kept = F.filter("stored", lambda e: ~F.exists(new, lambda n: n["name"] == e["name"]))

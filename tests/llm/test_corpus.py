@@ -70,13 +70,13 @@ def test_rule_order_never_changes_a_verdict(spark):
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     rows = [(1, "card 4245100581169930 or 4245-1005-8116-9930, not 4245100581169931"), (2, "+1 (017) 555-7713, 97.51.17.173, 999.1.1.1"),
             (3, "2024-02-29 31.12.1999 02/28/2001 2023-02-30 123-45-6789"), (4, None), (5, ""), (6, "a.b@c.example.com"), (7, "card 4245100581169930")]
-    hidden = pii.hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    hidden = pii.hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), key="made up")
     found = by_id(hidden)
     one, other, invalid = re.findall(r"\d[\d-]{14,}\d", found[1]["text"])
     assert one == other.replace("-", "") != "4245100581169930" and invalid == "4245100581169931"
     assert found[7]["text"] == f"card {one}" and "999.1.1.1" in found[2]["text"] and "2023-02-30" in found[3]["text"]
     assert found[4]["text"] is None and found[5]["text"] == "" and "a.b@" not in found[6]["text"]
-    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, invert=True).collect()}
+    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, "made up", invert=True).collect()}
     assert all(back[i] == t for i, t in rows if i != 6)
 
 
@@ -86,16 +86,39 @@ def test_cards_beside_other_digits_and_upper_case_credentials_are_hidden(spark):
     texts = [f"card {number} 12/27", f"{number} 123", "order 12 4111111111111111", "3782 822463 10005 7", f"x {number.replace(' ', '-')} 5",
              "41111 11111 111111", f"key {secret}", f"key {secret.lower()}"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    hidden = pii.hide_personal_data(docs)
+    hidden = pii.hide_personal_data(docs, key="made up")
     found = [r["text"] for _, r in sorted(by_id(hidden).items())]
     shape = lambda t: re.sub(r"\d", "0", t)
     assert all(a != b and shape(a) == shape(b) for a, b in zip(texts[:6], found))
     assert found[0].endswith(" 12/27") and found[1].endswith(" 123") and found[2].startswith("order 12 ") and found[3].endswith(" 7")
     assert found[0][5:24] == found[1][:19] and found[6] != texts[6] and found[6][4:] == found[7][4:].upper()
-    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, invert=True).collect()}
+    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, "made up", invert=True).collect()}
     assert [back[i] for i in range(6)] == texts[:6]
 
 
+def test_dates_accounts_and_addresses_in_other_forms_are_hidden(spark):
+    # Values made up for the test, or the usual examples of their kind.
+    values = ["31/12/1999", "13/01/2020", "5.3.2024", "5. 3. 2024", "12. března 1985", "2024-03-04", "+420 603 123 456", "+44 20 7946 0958", "+420603123456",
+              "CZ65 0800 0000 1920 0014 5399", "GB82WEST12345698765432", "2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334"]
+    texts = [f"a {v} b" for v in values] + ["at 2024-03-04T08:00:20Z", "12:30:45 CZ66 0800 0000 1920 0014 5399, 45. března 1985, 10:20:", "std::vector a::b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = pii.hide_personal_data(docs, key="made up")
+    found = [r["text"] for _, r in sorted(by_id(hidden).items())]
+    assert all(a != b and a[:2] == b[:2] and a[-2:] == b[-2:] for a, b in zip(texts[:14], found)) and found[14:] == texts[14:]
+    shape = lambda t: re.sub("[0-9a-f]", "0", t)
+    assert all(shape(texts[i]) == shape(found[i]) for i in (0, 1, 5, 6, 7, 8, 9, 10, 11, 12, 13))
+    assert found[5][2:12] == found[13][3:13] and int(found[0][2:4]) > 12
+    plain = found[10][2:-2]
+    assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and plain[4:8] == "WEST"
+    back = {r["row"]["doc_id"]: r["clean"] for r in pii.pseudonymised(hidden, "made up", invert=True).collect()}
+    assert [back[i].replace("05.03", "5.3") for i in (*range(11), 13)] == [texts[i] for i in (*range(11), 13)]
+
+
+def test_without_a_key_every_run_draws_its_own(spark):
+    docs = spark.createDataFrame([(1, "card 4245100581169930")], "doc_id long, text string")  # a made-up number
+    assert len({pii.hide_personal_data(docs).first()["text"] for _ in range(3)}) == 3
+
+
 def test_fingerprints_follow_likeness(docs):
     marked = by_id(fingerprints.with_fingerprint(docs, fingerprints.lexicon(docs, most_share=0.5)))
     alike = lambda a, b: sum(marked[a]["fingerprint"][k:k + 8] == marked[b]["fingerprint"][k:k + 8] for k in range(0, 128, 8)) / 16
@@ -238,14 +261,14 @@ def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
-    rows = [(1, "http://www.a.example/x?b=1&a=2", 1, 200, {"ETag": "v1", "Content-Length": "9"}, "d1"), (2, "https://a.example/x?a=2&b=1#f", 2, 304, {"etag": "v1", "Content-Length": "0", "Age": "5"}, None),
+    rows = [(1, "http://www.a.example/x?b=1&a=2", 1, 200, {"ETag": "v1", "Content-Length": "9"}, "d1"), (2, "https://a.example/x?a=2&b=1#f", 2, 304, {"etag": "W/v1", "Content-Length": "0", "Age": "5"}, None),
             (3, "a.example/x?a=2&b=1", 100000, 200, {"ETag": "v2"}, "d2"), (4, "http://a.example/x?a=2&b=1", 300000, 304, {"ETag": "v1"}, None),
             (5, "http://b.example/", 5, 304, None, None), (6, None, 5, 304, None, None)]
     captures = spark.createDataFrame(rows, "capture_id long, url string, s long, status int, headers map<string,string>, digest string").withColumn("at", F.timestamp_seconds("s"))
     found = {r["capture_id"]: r for r in revisits.resolve_revisits(captures).collect()}
     assert [(found[i]["response_id"], found[i]["outcome"], found[i]["digest"]) for i in (2, 4, 5, 6)] == [
         (1, "resolved", "d1"), (3, "changed", None), (None, "missing", None), (None, "missing", None)]
-    assert [tuple(h) for h in found[2]["headers"]] == [("age", "5"), ("content-length", "9"), ("etag", "v1")]
+    assert [tuple(h) for h in found[2]["headers"]] == [("age", "5"), ("content-length", "9"), ("etag", "W/v1")]
 
 
 def test_reply_trees_become_reversible_texts(spark):
@@ -273,6 +296,12 @@ def test_lexicon_tokens_equal_the_library(texts):
         assert ids.tolist() == want and decoder.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_the_lexicon_takes_whole_ranks_of_words(spark):
+    docs = spark.createDataFrame([("- a a a b b b c c d e",), ("- c a f",), (None,), ("",)], "text string")
+    assert [sorted(lexicon_bpe.frequent_words(docs, size=n)) for n in (1, 2, 3, 5, 6, 9)] == [
+        ["a"], ["a"], ["a", "b", "c"], ["a", "b", "c"], list("abcdef"), list("abcdef")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (quality.keep_good_documents, pii.hide_personal_data, jaccard.similar_documents, suffix_dedup.remove_repeats,
