@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from presslab.session import scratch_path
+
 
 def boxed(rows: DataFrame, **named) -> DataFrame:
     """``rows`` packed into one struct column ``row`` beside the named columns.
@@ -30,3 +32,14 @@ def settled(rows: DataFrame, **values) -> DataFrame:
     for each element.  Columns that come out of a generator stay as they are.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[v.alias(n) for n, v in values.items()]))))
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Like a checkpoint, this cuts the lineage and survives lost executors, but the files are
+    columnar and compressed.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

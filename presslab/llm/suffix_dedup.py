@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presslab.llm.frames import boxed, unboxed
+from presslab.llm.frames import boxed, stored, unboxed
 from presslab.llm.hashing import U64, mixed, running, running_words, stretch, word_hashes
 from presslab.llm.membership import split_by_ids
 from presslab.llm.tokens import spans
@@ -109,7 +109,9 @@ def equal_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if held is not None and held["edge"].iloc[0]:
             rows.loc[0, "edge"] = True
         out = rows.iloc[:-1]
-        yield out[out["repeats"] | out["edge"]]
+        out = out[out["repeats"] | out["edge"]]
+        # Only the outermost suffixes are compared again, so only they keep their names.
+        yield out.assign(token=out["token"].where(out["edge"], 0), next=out["next"].where(out["edge"], 0))
         held = rows.iloc[-1:]
     if held is not None:
         yield held.assign(edge=True)
@@ -132,13 +134,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     every = source.mapInPandas(find_anchors, f"lead long, around long, first int, last int, id {kind}")
     # Stored on its own, so that Spark may split a lead that many anchors share.
     leads = every.groupBy("lead").count().where("count > 1").select("lead").checkpoint()
-    likely = every.join(leads, "lead", "left_semi").checkpoint()
+    likely = stored(every.join(leads, "lead", "left_semi"), "repeated-anchors")
     classes = likely.groupBy("lead", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one"))
     whole = (likely.join(classes.where("copies > 1").select("lead", "around"), ["lead", "around"], "left_semi")
              .select("id", "first", F.col("last").alias("final")))
     contested = classes.groupBy("lead").count().where("count > 1").select("lead")
     open_ranges = (classes.join(contested, "lead", "left_semi").select("one.*").groupBy("id")
-                   .agg(F.collect_list(F.struct("first", "last")).alias("ranges")).checkpoint())
+                   .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
+    open_ranges = stored(open_ranges, "open-ranges")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def together(ids, found) -> pd.DataFrame:
@@ -161,8 +164,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     suffixes = concerned.join(open_ranges, "id").mapInPandas(cut, f"token long, next long, at int, id {kind}")
     order = ["token", "next", "id", "at"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    compared = (suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                .mapInPandas(equal_neighbours, f"token long, next long, at int, id {kind}, repeats boolean, edge boolean").checkpoint())
+    compared = stored(suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                      .mapInPandas(equal_neighbours, f"token long, next long, at int, id {kind}, repeats boolean, edge boolean"), "equal-suffixes")
     edges = compared.where("edge")
     across = edges.groupBy("token", "next").count().where("count > 1")
     met = edges.where("not repeats").join(across, ["token", "next"], "left_semi")
@@ -210,7 +213,7 @@ def removal_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]).assign(id=batch["id"].values)
 
     source = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    repeats = repeated_spans(docs, key, text, length).checkpoint()
+    repeats = stored(repeated_spans(docs, key, text, length), "repeats")
     concerned, others = split_by_ids(source, repeats)
     cut = concerned.join(repeats, "id", "left").mapInPandas(digested, f"id {kind}, {columns}")
     whole = others.select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
@@ -242,7 +245,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             values[size] = F.length("new").cast(docs.schema[size].dataType)
         return unboxed(made, **values)
 
-    repeats = repeated_spans(docs, key, text, length, words).checkpoint()
+    repeats = stored(repeated_spans(docs, key, text, length, words), "repeats")
     concerned, others = split_by_ids(boxed(docs, id=key, text=text), repeats)
     matched = concerned.join(repeats, "id", "left")
     return renewed(others, F.col("text")).unionByName(
