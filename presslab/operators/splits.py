@@ -17,11 +17,11 @@ def unit_draw(seed: int, *keys) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def assign_split(df: DataFrame, key: str, seed: int = 42, fractions=(0.9, 0.1),
+def assign_split(df: DataFrame, key: str | list[str], seed: int = 42, fractions=(0.9, 0.1),
                  names=("train", "test"), out: str = "split") -> DataFrame:
     """Add ``out`` naming each row's side; ``fractions`` are normalised to sum to 1."""
     total = float(sum(fractions))
-    u = unit_draw(seed, key)
+    u = unit_draw(seed, *([key] if isinstance(key, str) else key))
     edge = 0.0
     expr = None
     for frac, name in zip(fractions[:-1], names[:-1]):

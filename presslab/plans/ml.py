@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.operators.splits import assign_split
-from presslab.plans.tabular import whole_number
+from presslab.plans.tabular import flight_history_job, whole_number
 from presslab.session import scratch_path
 from presslab.sources.tables import read_table
 
@@ -36,7 +36,7 @@ CATEGORICAL = ["UniqueCarrier", "Origin", "Dest"]
 def label_delays(flights: DataFrame) -> DataFrame:
     kept = flights.where((F.col("Cancelled") == 0) & F.col("ArrDelay").isNotNull())
     return kept.select(
-        "flight_id", "Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
+        *[c for c in ("flight_id",) if c in flights.columns], "Year", "Month", "DayofMonth", "DayOfWeek", "CRSDepTime", "CRSArrTime",
         "UniqueCarrier", whole_number("CRSElapsedTime").alias("CRSElapsedTime"), "Origin", "Dest", "Distance", "ArrDelay",
         (F.col("ArrDelay") > 0).cast("int").alias("label"))
 
@@ -50,7 +50,7 @@ def category_encoding(labelled: DataFrame, columns=CATEGORICAL) -> DataFrame:
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
 
 
-def train_test_split(labelled: DataFrame, key: str = "flight_id", seed: int = 42,
+def train_test_split(labelled: DataFrame, key: str | list[str] = "flight_id", seed: int = 42,
                      fractions=(0.9, 0.1)) -> DataFrame:
     return assign_split(labelled, key, seed, fractions, ("train", "test"))
 
@@ -69,14 +69,17 @@ def _feature_stages(numeric, categorical, skip_invalid: bool = True):
 
 def accuracy(predictions: DataFrame, label: str = "label") -> DataFrame:
     return predictions.agg(F.avg((F.col("prediction") == F.col(label).cast("double")).cast("double"))
-                           .alias("accuracy"), F.count(F.lit(1)).alias("rows"))
+                           .alias("accuracy"), F.count(F.lit(1)).alias("rows"), F.avg(F.col(label).cast("double")).alias("share"))
 
 
 def delay_classifier(labelled: DataFrame, seed: int = 42, threshold: float = 0.55,
-                     boosted_rounds: int = 50) -> DataFrame:
-    """Train logistic regression, fall back to boosted trees below ``threshold``; one result row."""
+                     boosted_rounds: int = 50, key: str | list[str] = "flight_id") -> DataFrame:
+    """Train logistic regression, fall back to boosted trees below ``threshold``; one result row.
+
+    ``majority_share`` is the accuracy of always naming the more frequent label.
+    """
     spark = labelled.sparkSession
-    split = train_test_split(labelled, seed=seed)
+    split = train_test_split(labelled, key, seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     features = Pipeline(stages=_feature_stages(NUMERIC, CATEGORICAL)).fit(train)
@@ -86,6 +89,7 @@ def delay_classifier(labelled: DataFrame, seed: int = 42, threshold: float = 0.5
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(train_f)
         lr_row = accuracy(lr.transform(test_f)).first()
         lr_acc, test_rows = lr_row["accuracy"], lr_row["rows"]
+        majority = None if lr_row["share"] is None else max(lr_row["share"], 1 - lr_row["share"])
         model, final = "logistic_regression", lr_acc
         if lr_acc is None or lr_acc < threshold:
             gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=boosted_rounds,
@@ -95,8 +99,8 @@ def delay_classifier(labelled: DataFrame, seed: int = 42, threshold: float = 0.5
         train_f.unpersist()
         test_f.unpersist()
     log.info("delay classifier: %s lr=%s final=%s rows=%s", model, lr_acc, final, test_rows)
-    return spark.createDataFrame([(model, lr_acc, final, int(test_rows))],
-                                 "model string, lr_accuracy double, final_accuracy double, test_rows bigint")
+    return spark.createDataFrame([(model, lr_acc, final, int(test_rows), majority)],
+                                 "model string, lr_accuracy double, final_accuracy double, test_rows bigint, majority_share double")
 
 
 def price_regression(estates: DataFrame, seed: int = 42, max_depth: int = 5,
@@ -131,7 +135,16 @@ def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delay_classifier(_labelled(spark, data_dir))
+    return delay_classifier(_labelled(spark, data_dir)).drop("majority_share")
+
+
+def yearly_delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From one flight table per year to a tested delay model; rows without a key are split by all their values."""
+    history = flight_history_job(spark, data_dir)
+    labelled = label_delays(history)
+    return delay_classifier(labelled, key=labelled.columns).select(
+        F.lit(history.count()).alias("flight_rows"), F.lit(labelled.count()).alias("labelled_rows"), "test_rows",
+        "majority_share", "lr_accuracy", "model", "final_accuracy")
 
 
 def price_regression_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:

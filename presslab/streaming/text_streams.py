@@ -88,7 +88,7 @@ def stream_letter_counts_job(spark: SparkSession, data_dir: str, root: str | Non
                              files_per_trigger: int | None = None) -> DataFrame:
     paths = StreamPaths(root or scratch_path(spark, "stream-letter-counts"))
     lines = _doc_lines(spark, data_dir, files_per_trigger)
-    await_all([start_snapshot_sink(running_letter_counts(lines), paths, "update")])
+    await_all([start_snapshot_sink(running_letter_counts(lines), paths, "update", keys=["letter"])])
     return latest_per_key(spark.read.parquet(paths.output), ["letter"])
 
 

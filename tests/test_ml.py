@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from presslab.plans.ml import yearly_delay_model_job as ML_JOB
 from presslab.operators.splits import assign_split
 from presslab.plans import ml
 from presslab.sources.tables import SCHEMAS
@@ -76,3 +77,10 @@ def test_price_tree_laws(spark):
     baseline = pred.agg(F.avg(F.abs(F.col("PriceOfUnitArea") - F.lit(train_mean)))).first()[0]
     assert stats[0] < baseline and stats[1] <= 32
     assert pred.where(F.abs(F.col("abs_error") - F.abs(F.col("prediction") - F.col("PriceOfUnitArea"))) > 1e-9).count() == 0
+
+
+def test_yearly_tables_give_a_tested_model(spark, sf001):
+    row = ML_JOB(spark, sf001).first()
+    assert 0.07 * row["labelled_rows"] < row["test_rows"] < 0.13 * row["labelled_rows"] < row["flight_rows"]
+    assert (row["model"] == "boosted_trees") == (row["lr_accuracy"] < 0.55) and row["majority_share"] >= 0.5
+    assert row["model"] == "boosted_trees" or row["final_accuracy"] == row["lr_accuracy"]

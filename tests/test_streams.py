@@ -176,3 +176,18 @@ def test_live_monitor_starts_and_stops(spark, tmp_dir):
     late = M.read_csv_output(spark, os.path.join(tmp_dir, "live", "out_of_order", "output"), M.OUT_OF_ORDER_SCHEMA)
     assert [r["msg_offset"] for r in busy.collect()] == [0]
     assert [r["msg_offset"] for r in late.collect()] == [1]
+
+
+def test_old_snapshots_go_while_results_stay(spark, tmp_dir, monkeypatch):
+    from presslab.streaming import runner
+    monkeypatch.setattr(runner, "MERGED_EVERY", 3)
+    docs = os.path.join(tmp_dir, "documents.parquet")
+    os.makedirs(docs)
+    for i in range(8):
+        pq.write_table(pa.table({"doc_id": pa.array([i], pa.int64()), "text": [f"a{i} b" if i % 2 else "c"], "lang": ["cs"], "source": ["s"],
+                                 "n_chars": pa.array([0], pa.int64())}), os.path.join(docs, f"part-{i}.parquet"))
+    folders = lambda name: len([f for f in os.listdir(os.path.join(tmp_dir, name, "output")) if f.startswith("batch=")])
+    words = T.stream_word_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "w"), files_per_trigger=1)
+    assert {r["word"]: r["occurrences"] for r in words.collect()} == {"a1": 1, "a3": 1, "a5": 1, "a7": 1, "b": 4, "c": 4} and folders("w") == 2
+    letters = T.stream_letter_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "l"), files_per_trigger=1)
+    assert {r["letter"]: r["word_count"] for r in letters.collect()} == {"a": 4, "b": 4, "c": 4} and folders("l") <= 6
