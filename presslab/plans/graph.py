@@ -122,6 +122,35 @@ def contacts_top_earnings(nodes: DataFrame, edges: DataFrame, name: str = "Arlen
             .orderBy(F.col("max_earnings").desc(), "name", "born"))
 
 
+def suggest_costars(nodes: DataFrame, edges: DataFrame, name: str = "Kvido Havránek") -> DataFrame:
+    """People who never acted with a person named ``name`` but share co-stars with them, most shared first.
+
+    A suggested person linked through one film shares everyone of the person's co-stars in it,
+    so the film's count is enough.  Only people linked through several films need the
+    co-stars themselves, to count each once.  No film's cast is paired with itself.
+    """
+    cast = acting_matches(nodes, edges).select("person_id", "movie_id").distinct()
+    named = _people(nodes, F.col("name") == name).select("person_id")
+    others = cast.withColumnRenamed("person_id", "other_id")
+    costars = (cast.join(named, "person_id", "left_semi").join(others, "movie_id")
+               .where(F.col("other_id") != F.col("person_id")).select("person_id", "other_id").distinct())
+    films = costars.join(others, "other_id")
+    film_sizes = films.groupBy("person_id", "movie_id").agg(F.count(F.lit(1)).alias("in_film"))
+    strangers = (film_sizes.join(others, "movie_id").where(F.col("other_id") != F.col("person_id"))
+                 .join(costars, ["person_id", "other_id"], "left_anti")
+                 .withColumnRenamed("other_id", "suggested_id"))
+    pair = ["person_id", "suggested_id"]
+    linked = strangers.groupBy(*pair).agg(F.count(F.lit(1)).alias("films"), F.max("in_film").alias("shared_costars"))
+    through_one = linked.where(F.col("films") == 1).select(*pair, "shared_costars")
+    through_more = (strangers.join(linked.where(F.col("films") > 1).select(*pair), pair, "left_semi")
+                    .join(films, ["person_id", "movie_id"]).groupBy(*pair)
+                    .agg(F.count_distinct("other_id").alias("shared_costars")))
+    names = nodes.select(F.col("node_id").alias("suggested_id"), F.col("name").alias("suggested_name"))
+    return (through_one.unionByName(through_more).join(names, "suggested_id")
+            .select("person_id", "suggested_id", "suggested_name", "shared_costars")
+            .orderBy(F.col("shared_costars").desc(), "suggested_id", "person_id"))
+
+
 def rich_people(nodes: DataFrame, edges: DataFrame, threshold: int = 50_000_000) -> DataFrame:
     totals = (_person_to_movie(nodes, edges).groupBy(F.col("src").alias("person_id"))
               .agg(F.sum("earnings").alias("total_earnings")))
@@ -235,6 +264,7 @@ def films_of_person_job(spark, data_dir): return films_of_person(*_graph(spark,
 def count_person_films_job(spark, data_dir): return count_person_films(*_graph(spark, data_dir))
 def common_films_job(spark, data_dir): return common_films(*_graph(spark, data_dir))
 def average_edge_earnings_job(spark, data_dir): return average_edge_earnings(*_graph(spark, data_dir))
+def suggest_costars_job(spark, data_dir): return suggest_costars(*_graph(spark, data_dir))
 def contacts_top_earnings_job(spark, data_dir): return contacts_top_earnings(*_graph(spark, data_dir))
 
 
@@ -309,6 +339,16 @@ FROM acting a JOIN acting b ON a.movie_id = b.movie_id
 WHERE a.name = 'Arlen Moravec' AND b.name = 'Kvido Havránek'
 """
 
+SUGGEST_COSTARS_SQL = _ACTING + """
+, pairs AS (SELECT DISTINCT a.person_id, a.name, b.person_id AS other_id
+            FROM acting a JOIN acting b ON a.movie_id = b.movie_id AND a.person_id <> b.person_id)
+SELECT a.person_id, b.other_id AS suggested_id, n.name AS suggested_name, count(*) AS shared_costars
+FROM pairs a JOIN pairs b ON b.person_id = a.other_id JOIN graph_nodes n ON n.node_id = b.other_id
+WHERE a.name = 'Kvido Havránek' AND b.other_id <> a.person_id
+  AND NOT EXISTS (FROM pairs c WHERE c.person_id = a.person_id AND c.other_id = b.other_id)
+GROUP BY ALL
+"""
+
 AVERAGE_EDGE_EARNINGS_SQL = _ACTING + """
 SELECT avg(earnings) AS avg_earnings, count(earnings) AS edge_count FROM directed
 """

@@ -1,4 +1,4 @@
-"""Movie recommendations from ratings: similar movies and the evaluation of a rating predictor.
+"""Movie recommendations from ratings: similar movies, movies for each user, and the test of a rating predictor.
 
 Similar movies compare the ratings of users who rated both.  Pairs arise per
 user, so a user with very many ratings is cut into slots: each rating stands in
@@ -31,6 +31,13 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
         F.max_by("rating", F.struct("rated_at", "rating_id")).alias("rating"))
 
 
+def reduced_ratings(latest: DataFrame) -> DataFrame:
+    """Each rating less its user's mean, as ``x``, with the number of ratings of the user."""
+    users = latest.groupBy("user_id").agg(F.avg("rating").alias("mean"), F.count(F.lit(1)).alias("user_ratings"))
+    return latest.join(users, "user_id").select(
+        "user_id", "movie_id", (F.col("rating") - F.col("mean")).alias("x"), "user_ratings")
+
+
 def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_common: int = 10,
                    slot_size: int = 1000) -> DataFrame:
     """For each movie, the ``k`` movies that the same users rated most alike.
@@ -38,12 +45,8 @@ def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_commo
     The similarity is the cosine of both movies' ratings, each less its user's mean,
     over the users who rated both.
     """
-    latest = latest_ratings(ratings)
-    users = latest.groupBy("user_id").agg(
-        F.avg("rating").alias("mean"), F.ceil(F.count(F.lit(1)) / slot_size).cast("int").alias("slots"))
-    known = movies.select("movie_id")
-    reduced = (latest.join(users, "user_id").join(known, "movie_id", "left_semi")
-               .select("user_id", "movie_id", (F.col("rating") - F.col("mean")).alias("x"), "slots"))
+    reduced = (reduced_ratings(latest_ratings(ratings)).join(movies.select("movie_id"), "movie_id", "left_semi")
+               .withColumn("slots", F.ceil(F.col("user_ratings") / slot_size).cast("int")))
     left = reduced.select("user_id", F.col("movie_id").alias("a"), F.col("x").alias("xa"),
                           F.pmod(F.xxhash64("movie_id"), "slots").cast("int").alias("slot"))
     right = reduced.select("user_id", F.col("movie_id").alias("b"), F.col("x").alias("xb"),
@@ -65,6 +68,24 @@ def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10, min_commo
         "movie_id", "rank", "similar_id", "similar_name", "similarity", "common_users")
 
 
+def recommend_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` movies they haven't rated that are most like those they liked.
+
+    A movie scores the sum, over the user's rated movies in its list of similar ones, of the
+    similarity times the user's rating less their mean.  Movies without a positive score are
+    not recommended, so a user who rates everything alike gets none.  A rating meets only the
+    movies that list its movie; the sums are combined before they are shuffled.
+    """
+    reduced = reduced_ratings(latest_ratings(ratings)).select("user_id", F.col("movie_id").alias("similar_id"), "x")
+    alike = similar_movies(ratings, movies).select("movie_id", "similar_id", "similarity")
+    scores = (reduced.join(alike, "similar_id").groupBy("user_id", "movie_id")
+              .agg(F.round(F.sum(F.col("similarity") * F.col("x")), 9).alias("score")).where(F.col("score") > 0))
+    unrated = scores.join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "movie_id")
+    best = unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return best.join(movies.select("movie_id", "name"), "movie_id").select("user_id", "rank", "movie_id", "name", "score")
+
+
 def usual_distance(rows: DataFrame, key: str, damping: float) -> DataFrame:
     """Mean of ``rest`` per key, as if ``damping`` further ratings had been exactly as expected."""
     return rows.groupBy(key).agg((F.sum("rest") / (F.count(F.lit(1)) + damping)).alias(f"{key}_distance"))
@@ -130,6 +151,10 @@ def similar_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
+def recommend_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend_movies(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+
+
 def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validation(read_table(spark, data_dir, "ratings"))
 
@@ -150,3 +175,17 @@ WITH l AS (SELECT user_id, movie_id, rating FROM ratings
 SELECT k.movie_id, rank, similar_id, name AS similar_name, similarity, common_users
 FROM k JOIN movies ON movies.movie_id = similar_id WHERE rank <= 10
 """
+
+RECOMMEND_MOVIES_SQL = f"""
+WITH s AS ({SIMILAR_MOVIES_SQL}),
+     l AS (SELECT user_id, movie_id, rating FROM ratings
+           QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating_id DESC) = 1),
+     m AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS x FROM l),
+     c AS (SELECT m.user_id, s.movie_id, round(sum(s.similarity * m.x), 9) AS score
+           FROM m JOIN s ON s.similar_id = m.movie_id GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id)::INT AS rank,
+       movie_id, name, score
+FROM c JOIN movies USING (movie_id)
+WHERE score > 0 AND NOT EXISTS (FROM ratings r WHERE r.user_id = c.user_id AND r.movie_id = c.movie_id)
+QUALIFY rank <= 10
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.operators.ordering import top_k_ranked
@@ -62,6 +62,27 @@ def station_yearly_extremes(readings: DataFrame, scale: float = 0.1) -> DataFram
     ).where(F.col("max_temp").isNotNull() | F.col("min_temp").isNotNull())
 
 
+def heat_waves(readings: DataFrame, min_temp: float = 30.0, min_days: int = 3, scale: float = 0.1) -> DataFrame:
+    """Per station, the runs of at least ``min_days`` days in a row whose maximum reached ``min_temp`` degrees.
+
+    Missing values (null, NaN, -9999), readings that failed a quality check and impossible
+    dates are left out; a day without a valid reading ends a run.  Readings are reduced to one
+    row per station and day first, so a station's window never holds more rows than days.
+    """
+    day = F.try_to_date(F.lpad(F.col("obs_date").cast("string"), 8, "0"), "yyyyMMdd")
+    valid = (F.col("entry_type").contains("TMAX") & F.col("q_flag").isNull() & F.col("value").isNotNull()
+             & ~F.isnan("value") & (F.col("value") != -9999))
+    hot = (readings.where(valid).groupBy("station_id", day.alias("day"))
+           .agg(F.max(F.col("value") * F.lit(scale)).alias("temp"))
+           .where(F.col("day").isNotNull() & (F.col("temp") >= min_temp)))
+    # Days in a row lie equally far from their number in the station's list of hot days.
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    return (hot.withColumn("run", F.date_sub("day", number)).groupBy("station_id", "run")
+            .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("day_count"), F.max("temp").alias("peak_temp"))
+            .where(F.col("day_count") >= min_days).drop("run"))
+
+
 def customer_spend(orders: DataFrame, customer_col: str = "o_custkey",
                    amount_col: str = "o_totalprice") -> DataFrame:
     """Exact decimal total per customer, rounded half away from zero to cents, largest first.
@@ -128,6 +149,10 @@ def station_yearly_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame
     return station_yearly_extremes(read_table(spark, data_dir, "readings"))
 
 
+def heat_waves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return heat_waves(read_table(spark, data_dir, "readings"))
+
+
 def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "orders"))
 
@@ -151,6 +176,17 @@ SELECT station_id, max(value * 0.1) AS max_temp FROM readings
 WHERE contains(entry_type, 'TMAX') AND value IS NOT NULL GROUP BY station_id
 """
 
+HEAT_WAVES_SQL = """
+WITH d AS (SELECT station_id, try_strptime(lpad(obs_date::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS day,
+                  max(value * 0.1) AS temp
+           FROM readings WHERE contains(entry_type, 'TMAX') AND value IS NOT NULL AND NOT isnan(value)
+                           AND value <> -9999 AND q_flag IS NULL GROUP BY 1, 2),
+     r AS (SELECT *, day - row_number() OVER (PARTITION BY station_id ORDER BY day)::INT AS run
+           FROM d WHERE day IS NOT NULL AND temp >= 30)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, count(*)::INT AS day_count, max(temp) AS peak_temp
+FROM r GROUP BY station_id, run HAVING count(*) >= 3
+"""
+
 CUSTOMER_SPEND_SQL = """
 SELECT o_custkey AS customer_id,
        round(sum(CAST(CAST(o_totalprice AS VARCHAR) AS DECIMAL(28, 10))), 2)::DOUBLE AS total_spent

@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from presslab.sources.files import read_counts, read_csv_inferred, read_delimited, read_lines, write_lines
+from presslab.plans.profile import profile_tables
+from presslab.sources.files import (read_counts, read_csv_inferred, read_delimited, read_exact, read_lines,
+                                    write_delimited, write_lines)
 from presslab.sources.messages import line_stream
 from presslab.sources.views import sql_over_views
 from presslab.streaming.runner import StreamPaths, await_all, start_snapshot_sink
@@ -59,3 +61,23 @@ def test_watched_folder_stream(spark, tmp_dir):
     snap = spark.read.parquet(paths.output)
     last = snap.where(F.col("batch") == snap.agg(F.max("batch")).first()[0])
     assert {r["word"]: r["occurrences"] for r in last.collect()} == {"a": 2, "b": 2, "c": 1, "": 2}
+
+
+def test_delimited_text_comes_back_unchanged(spark, tmp_dir):
+    texts = [None, "", " ", "\\N", "\\", "\\\\N", "a|b", 'say "a"', '"', "007", "two\nlines", "\r\n", " x\t", "á,é"]
+    rows = [(i, t, float(i) if i % 2 else None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id bigint, text string, size double")
+    for n, sep in enumerate([",", "\t", "|", " "]):
+        write_delimited(df, f"{tmp_dir}/{n}", sep)
+        back = read_exact(spark, f"{tmp_dir}/{n}", "id bigint, text string, size double", sep)
+        assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_profile_of_columns(spark):
+    df = spark.createDataFrame([(1, "ab", -0.0), (1, None, 0.0), (2**60, "", None), (2**60 + 1, "ab", 2.5)],
+                               "id bigint, text string, size double")
+    got = {r["column_name"]: tuple(r)[2:] for r in profile_tables(spark, {"t": df}).collect()}
+    assert got == {"id": (4, 0, 3, 1.0, float(2**60), None), "text": (4, 1, 2, None, None, 4),
+                   "size": (4, 1, 2, 0.0, 2.5, None)}
+    empty = {r["column_name"]: tuple(r)[2:] for r in profile_tables(spark, {"t": df.limit(0)}).collect()}
+    assert empty == {"id": (0, 0, 0, None, None, None), "text": (0, 0, 0, None, None, 0), "size": (0, 0, 0, None, None, None)}

@@ -6,7 +6,7 @@ import os
 
 from presslab.sources.articles_json import export_articles, read_articles_json, read_articles_jsonl, repair_article_store
 from presslab.sources.json_records import json_record_texts, split_json_records
-from presslab.sources.messages import decode_messages
+from presslab.sources.messages import decode_messages, message_faults
 from presslab.sources.tables import SCHEMAS
 
 # Invented article records, including nulls, an empty array and non-ASCII text.
@@ -147,3 +147,26 @@ def test_only_complete_objects_with_full_dates_are_valid(spark):
                 '{"formatted_created_date":"2024-03-04T08:00:00.123456"}', '{"formatted_created_date":null}']
     rows = decode_messages(spark.createDataFrame(list(enumerate(payloads)), "msg_offset int, payload string")).orderBy("msg_offset").collect()
     assert [r["valid"] for r in rows] == [True, False, False, False, False, False, True, True]
+
+
+def test_faults_are_exactly_what_decoding_rejects(spark):
+    # Invented payloads, each with the faults that it should count for.
+    kinds = [("wrong_type", f) for f in ("title", "category", "img_count")]
+    cases = [(None, [("no_payload", "")]), ("", [("not_an_object", "")]), ("[1]", [("not_an_object", "")]),
+             ('{"title": "a"} {}', [("not_an_object", "")]), ('{"title": "a"', [("not_an_object", "")]),
+             ("{}", []), ('{"title": null, "other": [1], "category": ["a", null], "img_count": 3}', []),
+             ('{"title": 7, "category": [7], "img_count": "3"}', kinds), ('{"img_count": 5000000000}', kinds[2:]),
+             ('{"formatted_created_date": "2020-02-30T10:00:00"}', [("bad_date", "formatted_created_date")]),
+             ('{"formatted_created_date": 5}', [("wrong_type", "formatted_created_date")]),
+             ('{"formatted_created_date": "2020-02-29T10:00:00.123456"}', [])]
+    day = dt.datetime(2024, 1, 1)
+    rows = [(0, i, day + dt.timedelta(days=i), text) for i, (text, _) in enumerate(cases)]
+    messages = spark.createDataFrame(rows, SCHEMAS["article_messages"])
+    want = {}
+    for i, (_, faults) in enumerate(cases):
+        for fault in faults:
+            n, first, _last = want.get(fault, (0, rows[i][2], None))
+            want[fault] = (n + 1, first, rows[i][2])
+    assert {(r[0], r[1]): tuple(r)[2:] for r in message_faults(messages).collect()} == want
+    valid = {r["msg_offset"]: r["valid"] for r in decode_messages(messages).collect()}
+    assert valid == {i: not faults for i, (_, faults) in enumerate(cases)}

@@ -7,6 +7,7 @@ from presslab.plans import heroes as H
 from presslab.plans import keywords as K
 from presslab.plans import rating_splits as RS
 from presslab.plans import recommend as R
+from presslab.plans import related as RA
 from presslab.plans import tabular as T
 from presslab.plans import word_counts as W
 from tests.oracle_compare import assert_same, duck_connection
@@ -24,6 +25,11 @@ CASES = [
     ("least_connected", H.least_connected_job, H.LEAST_CONNECTED_SQL, ["hero_lines", "hero_names"]),
     ("hero_separation", H.hero_separation_job, H.HERO_SEPARATION_SQL, ["hero_lines", "hero_names"]),
     ("similar_movies", R.similar_movies_job, R.SIMILAR_MOVIES_SQL, ["ratings", "movies"]),
+    ("recommend_movies", R.recommend_movies_job, R.RECOMMEND_MOVIES_SQL, ["ratings", "movies"]),
+    ("related_articles", RA.related_articles_job, RA.RELATED_ARTICLES_SQL, ["articles"]),
+    ("heat_waves", T.heat_waves_job, T.HEAT_WAVES_SQL, ["readings"]),
+    ("trending_words", K.trending_words_job, K.TRENDING_WORDS_SQL, ["articles"]),
+    ("suggest_costars", G.suggest_costars_job, G.SUGGEST_COSTARS_SQL, ["graph_nodes", "graph_edges"]),
     ("article_keywords", K.article_keywords_job, K.ARTICLE_KEYWORDS_SQL, ["articles"]),
     ("rating_set_files", RS.rating_set_files_job, RS.RATING_SET_FILES_SQL, ["ratings"]),
     ("flight_history", T.flight_history_job, T.FLIGHT_HISTORY_SQL, ["flights_2006", "flights_2007", "flights_2008"]),
