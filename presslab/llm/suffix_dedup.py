@@ -135,7 +135,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     # Stored on its own, so that Spark may split a lead that many anchors share.
     leads = every.groupBy("lead").count().where("count > 1").select("lead").checkpoint()
     likely = stored(every.join(leads, "lead", "left_semi"), "repeated-anchors")
-    classes = likely.groupBy("lead", "around").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one"))
+    # Stored too: the join below can then split surroundings that a third of all anchors share.
+    classes = stored(likely.groupBy("lead", "around").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "first", "last")).alias("one")), "anchor-classes")
     whole = (likely.join(classes.where("copies > 1").select("lead", "around"), ["lead", "around"], "left_semi")
              .select("id", "first", F.col("last").alias("final")))
     contested = classes.groupBy("lead").count().where("count > 1").select("lead")
