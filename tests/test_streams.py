@@ -14,7 +14,7 @@ from presslab.sources.messages import decode_messages, table_stream
 from presslab.sources.tables import SCHEMAS
 from presslab.streaming import monitor as M
 from presslab.streaming import text_streams as T
-from presslab.streaming.runner import StreamPaths, await_all
+from presslab.streaming.runner import StreamPaths, await_all, start_console_sink
 from tests.oracle_compare import normalise_rows
 
 T0 = dt.datetime(2024, 3, 4, 8, 0, 0)
@@ -191,3 +191,15 @@ def test_old_snapshots_go_while_results_stay(spark, tmp_dir, monkeypatch):
     assert {r["word"]: r["occurrences"] for r in words.collect()} == {"a1": 1, "a3": 1, "a5": 1, "a7": 1, "b": 4, "c": 4} and folders("w") == 2
     letters = T.stream_letter_counts_job(spark, tmp_dir, root=os.path.join(tmp_dir, "l"), files_per_trigger=1)
     assert {r["letter"]: r["word_count"] for r in letters.collect()} == {"a": 4, "b": 4, "c": 4} and folders("l") <= 6
+
+
+def test_console_sink_takes_every_row_and_ends(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "article_messages.parquet")
+    _write_messages(src, "a.parquet", [_msg(0, 0, 10), _msg(0, 1, 5)])
+    _write_messages(src, "b.parquet", [_msg(1, 0, 20)])
+    titles = M.titles(decode_messages(table_stream(spark, tmp_dir, "article_messages")))
+    query = start_console_sink(titles)
+    await_all([query])
+    assert not query.isActive and query.exception() is None
+    assert sum(p.numInputRows for p in query.recentProgress) == 3
+    assert "ConsoleTable" in query.lastProgress.sink.description
