@@ -12,7 +12,11 @@ shuffle on (split, role, user, movie) sorts all fourteen sets at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presslab.operators.ordering import global_position, position_within
@@ -39,33 +43,56 @@ def kfold_split(ratings: DataFrame, folds: int = 5) -> DataFrame:
         F.when(F.col("block") == F.col("fold"), "test").otherwise("base").alias("split"), *RATING_COLS)
 
 
+def held_out(numbered: DataFrame, start: int, stop: int, max_test: int) -> Column:
+    """Whether a rating is one of its user's ratings start..stop and among the first ``max_test`` of these overall."""
+    candidate = (F.col("number") >= start) & (F.col("number") <= stop)
+    if not max_test or max_test < 0:
+        return candidate
+    ranked = global_position(numbered.where(candidate).select("rating_id"), ["rating_id"], name="_k")
+    cutoff = ranked.where(F.col("_k") == max_test).agg(F.max("rating_id")).scalar()
+    return candidate & (cutoff.isNull() | (F.col("rating_id") <= cutoff))
+
+
 def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 100_000) -> DataFrame:
     """Hold out each user's ratings numbered start..stop; at most ``max_test`` test rows overall."""
     numbered = position_within(ratings, ["user_id"], "rating_id", name="number")
-    candidate = (F.col("number") >= start) & (F.col("number") <= stop)
-    if max_test and max_test > 0:
-        cands = numbered.where(candidate).select("rating_id")
-        ranked = global_position(cands, ["rating_id"], name="_k")
-        cutoff = ranked.where(F.col("_k") == max_test).agg(F.max("rating_id")).scalar()
-        test = candidate & (cutoff.isNull() | (F.col("rating_id") <= cutoff))
-    else:
-        test = candidate
     return numbered.select("rating_id", "user_id", "number",
-                           F.when(test, "test").otherwise("base").alias("split"),
+                           F.when(held_out(numbered, start, stop, max_test), "test").otherwise("base").alias("split"),
                            *[c for c in RATING_COLS if c != "user_id"])
 
 
-def rating_splits(ratings: DataFrame, folds: int = 5, holdouts=(("ua", 1, 10, 100_000), ("ub", 11, 20, 100_000))):
+HOLDOUTS = (("ua", 1, 10, 100_000), ("ub", 11, 20, 100_000))
+
+
+def tested_splits(ratings: DataFrame, folds: int = 5, holdouts=HOLDOUTS) -> DataFrame:
+    """Each rating once, with ``tests``: the splits that have it in their test set.
+
+    ``counted`` tells whether the rating has a user and an id, without which no holdout has it.
+    """
+    blocks = kfold_blocks(ratings, folds).withColumn(
+        "counted", F.col("user_id").isNotNull() & F.col("rating_id").isNotNull())
+    # Kept, because each holdout looks for its last test row first.
+    numbered = (position_within(blocks.where("counted"), ["user_id"], "rating_id", name="number")
+                .unionByName(blocks.where("not counted").withColumn("number", F.lit(None).cast("bigint")))
+                .checkpoint())
+    tests = [F.concat(F.lit("u"), F.col("block").cast("string"))]
+    tests += [F.when(held_out(numbered, start, stop, cap), name) for name, start, stop, cap in holdouts]
+    return numbered.select("rating_id", *RATING_COLS, "counted", F.array_compact(F.array(*tests)).alias("tests"))
+
+
+def every_role(tested: DataFrame, folds: int = 5, holdouts=HOLDOUTS) -> DataFrame:
+    """The rows of :func:`tested_splits` once for each split, with ``split_name`` and ``role``."""
+    blocks = [F.lit(f"u{fold}") for fold in range(1, folds + 1)]
+    names = F.when(F.col("counted"), F.array(*blocks, *[F.lit(h[0]) for h in holdouts])).otherwise(F.array(*blocks))
+    return (tested.select("*", F.explode(names).alias("split_name"))
+            .withColumn("role", F.when(F.array_contains("tests", F.col("split_name")), "test").otherwise("base"))
+            .drop("counted", "tests"))
+
+
+def rating_splits(ratings: DataFrame, folds: int = 5, holdouts=HOLDOUTS) -> DataFrame:
     """All splits as (split_name, rating_id, role) plus the rating columns."""
-    k = kfold_split(ratings, folds).select(
-        F.concat(F.lit("u"), F.col("fold").cast("string")).alias("split_name"), "rating_id",
-        F.col("split").alias("role"), *RATING_COLS)
-    out = k
-    for name, start, stop, cap in holdouts:
-        h = per_user_holdout(ratings, start, stop, cap).select(
-            F.lit(name).alias("split_name"), "rating_id", F.col("split").alias("role"), *RATING_COLS)
-        out = out.unionByName(h)
-    return out
+    return every_role(tested_splits(ratings, folds, holdouts), folds, holdouts).select(
+        "split_name", "rating_id", "role", *RATING_COLS)
 
 
 def write_split_sets(splits: DataFrame, out_dir: str, name_col: str = "split_name", role_col: str = "role") -> None:
@@ -84,15 +111,33 @@ def write_split_sets(splits: DataFrame, out_dir: str, name_col: str = "split_nam
 LINE_ORDER = ["user_id", "movie_id", "rating", "rated_at"]
 
 
-def write_set_files(splits: DataFrame, out_dir: str) -> None:
-    """Write each set, such as ``u1.base``, as sorted tab-separated lines in its own folder."""
-    n = int(splits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["set_name", *LINE_ORDER]
-    (splits.select(F.concat_ws(".", "split_name", "role").alias("set_name"), *LINE_ORDER)
-     .repartitionByRange(n, *order).sortWithinPartitions(*order)
+def write_set_files(tested: DataFrame, out_dir: str) -> None:
+    """Write each set, such as ``u1.base``, as sorted tab-separated lines in its own folder.
+
+    ``tested`` comes from :func:`tested_splits`.  A rating is moved once, to the task of its
+    place in the order of lines, and only there becomes one line per split.
+    """
+    n = int(tested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moved = tested.select(*LINE_ORDER, "counted", "tests").repartitionByRange(n, *LINE_ORDER)
+    (every_role(moved).select(F.concat_ws(".", "split_name", "role").alias("set_name"), *LINE_ORDER)
+     .sortWithinPartitions("set_name", *LINE_ORDER)
      .write.partitionBy("set_name").option("sep", "\t").csv(out_dir))
 
 
+def sets_out_of_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Names of sets in which a line comes before the line above it in the same ``piece``."""
+    last = None
+    for batch in batches:
+        rows = pd.concat([last, batch])
+        now, above = rows.iloc[1:], rows.iloc[:-1]
+        lower = np.zeros(len(now), bool)
+        for name in reversed(LINE_ORDER):
+            a, b = now[name].to_numpy(), above[name].to_numpy()
+            lower = (a < b) | (a == b) & lower
+        yield now.loc[lower & (now["piece"].to_numpy() == above["piece"].to_numpy()), ["set_name"]].drop_duplicates()
+        last = rows.iloc[-1:]
+
+
 def read_set_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all sets with their position in their set; raises ValueError if a set is not sorted.
 
@@ -115,14 +160,14 @@ def read_set_files(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("earlier", F.coalesce(
                   F.sum("size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
               .withColumn("greatest_before", F.lag("greatest").over(before)))
-    previous = F.lag(values).over(Window.partitionBy(*piece).orderBy("line"))
-    inside = lines.select("set_name", (values < previous).alias("broken"))
-    between = pieces.select("set_name", (F.col("least") < F.col("greatest_before")).alias("broken"))
-    unsorted = [r["set_name"] for r in inside.unionByName(between).where("broken").select("set_name")
-                .distinct().collect()]
+    # The kept lines still stand in reading order, so neighbours are compared where they lie; null comes first.
+    inside = lines.select("set_name", F.xxhash64(*piece).alias("piece"), *[
+        F.coalesce(F.col(c).cast("bigint"), F.lit(-1 << 63)).alias(c) for c in LINE_ORDER]).mapInPandas(sets_out_of_order, "set_name string")
+    between = pieces.where(F.col("least") < F.col("greatest_before")).select("set_name")
+    unsorted = [r["set_name"] for r in inside.unionByName(between).distinct().collect()]
     if unsorted:
         raise ValueError(f"sets out of order: {', '.join(sorted(unsorted))}")
-    return (lines.join(pieces.select(*piece, "first_line", "earlier"), piece)
+    return (lines.join(F.broadcast(pieces.select(*piece, "first_line", "earlier")), piece)
             .select("set_name", (F.col("earlier") + F.col("line") - F.col("first_line") + 1).alias("line_no"),
                     *LINE_ORDER))
 
@@ -132,7 +177,7 @@ def read_set_files(spark: SparkSession, folder: str) -> DataFrame:
 def rating_set_files_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fourteen base and test sets and read them back, checked."""
     out = out_dir or scratch_path(spark, "rating-sets")
-    write_set_files(rating_splits(read_table(spark, data_dir, "ratings")), out)
+    write_set_files(tested_splits(read_table(spark, data_dir, "ratings")), out)
     return read_set_files(spark, out)
 
 

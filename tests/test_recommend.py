@@ -2,7 +2,7 @@
 
 import pytest
 
-from presslab.plans.rating_splits import read_set_files
+from presslab.plans.rating_splits import read_set_files, tested_splits, write_set_files
 from presslab.plans.recommend import cross_validation, similar_movies
 from presslab.sources.tables import SCHEMAS
 
@@ -40,3 +40,18 @@ def test_unsorted_set_is_reported(spark, tmp_dir):
         .coalesce(1).write.partitionBy("set_name").text(folder)
     with pytest.raises(ValueError, match="u1.base"):
         read_set_files(spark, folder)
+
+
+def test_sets_move_each_rating_once(spark, tmp_dir, monkeypatch):
+    rows = [(n, n % 7, n * 5 % 11, n % 5 + 1, n) for n in range(90)]
+    tested = tested_splits(spark.createDataFrame(rows, SCHEMAS["ratings"]))
+    moved, by_range = [], type(tested).repartitionByRange
+    monkeypatch.setattr(type(tested), "repartitionByRange", lambda rows, *by: moved.append(rows.count()) or by_range(rows, *by))
+    write_set_files(tested, f"{tmp_dir}/sets")
+    assert moved == [90]
+    lines = read_set_files(spark, f"{tmp_dir}/sets").collect()
+    for split in ("u1", "u5", "ua", "ub"):
+        assert sorted(tuple(r)[2:] for r in lines if r["set_name"].startswith(split)) == sorted(r[1:] for r in rows)
+    for name in {r["set_name"] for r in lines}:
+        own = sorted((tuple(r)[1:] for r in lines if r["set_name"] == name))
+        assert [r[0] for r in own] == list(range(1, len(own) + 1)) and own == sorted(own, key=lambda r: r[1:])
