@@ -17,6 +17,8 @@ from presslab.plans.keywords import ARTICLE_KEYWORDS_SQL, article_keywords
 from presslab.session import checkpoint_root
 from presslab.sources.tables import read_table
 
+TASK_ENTRIES = 100_000  # sets of tags per task
+
 
 def _unbeaten(entries: DataFrame, group_by: list[str], allowed: int) -> DataFrame:
     """Entries that fewer than ``allowed`` others of their group beat in every weight and by id."""
@@ -54,18 +56,24 @@ def related_articles(articles: DataFrame, k: int = 5, group_limit: int = 200, sl
                .select("article_id", F.array_join("tags.word", " ").alias("tag_set"),
                        F.transform("tags.score", lambda s: s / F.col("length")).alias("weights"))).checkpoint()
 
+    # More entries make more tasks, not larger ones.
+    tasks = max(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-entries.count() // TASK_ENTRIES))
+    slots = F.ceil(F.col("articles") / slot_size).cast("int")
     sizes = entries.groupBy("tag_set").agg(F.count(F.lit(1)).alias("articles")).where(F.col("articles") > 1)
-    shared = entries.join(sizes, "tag_set")
-    slot = F.pmod(F.xxhash64("article_id"), F.ceil(F.col("articles") / slot_size)).alias("slot")
-    large = shared.where(F.col("articles") > group_limit).select("tag_set", "article_id", "weights", slot)
+    shared = entries.join(sizes, "tag_set").withColumn("slot", F.pmod(F.xxhash64("article_id"), slots).cast("int"))
+    large = shared.where(F.col("articles") > group_limit).repartition(tasks, "tag_set", "slot")
     # An article is in its own group, so one more than k may come before a candidate.
-    candidates = (_unbeaten(_unbeaten(large, ["tag_set", "slot"], k + 1), ["tag_set"], k + 1).drop("slot")
-                  .unionByName(shared.where(F.col("articles") <= group_limit).drop("articles"))
-                  .select("tag_set", F.col("article_id").alias("related_id"), F.col("weights").alias("other_weights")))
+    candidates = (_unbeaten(_unbeaten(large, ["tag_set", "slot"], k + 1), ["tag_set"], k + 1)
+                  .unionByName(shared.where(F.col("articles") <= group_limit))
+                  .select("tag_set", F.col("article_id").alias("related_id"), F.col("weights").alias("other_weights"),
+                          F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot")))
     product = F.aggregate(F.zip_with("weights", "other_weights", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    place = ["tag_set", "slot"]
+    met = (shared.repartition(tasks, *place).join(candidates.repartition(tasks, *place), place)
+           .where(F.col("article_id") != F.col("related_id"))
+           .select("article_id", "related_id", product.alias("product")).repartition(tasks, "article_id"))
     # The largest set that a pair shares gives the greatest sum.
-    pairs = (entries.join(candidates, "tag_set").where(F.col("article_id") != F.col("related_id"))
-             .groupBy("article_id", "related_id").agg(F.round(F.max(product), 6).alias("relatedness")))
+    pairs = met.groupBy("article_id", "related_id").agg(F.round(F.max("product"), 6).alias("relatedness"))
     order = Window.partitionBy("article_id").orderBy(F.col("relatedness").desc(), "related_id")
     best = (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .withColumnRenamed("article_id", "first_id"))

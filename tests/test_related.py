@@ -4,6 +4,7 @@ import random
 
 import duckdb
 
+from presslab.plans import related
 from presslab.plans.related import RELATED_ARTICLES_SQL, related_articles
 from presslab.sources.tables import SCHEMAS
 from tests.oracle_compare import assert_same
@@ -21,3 +22,15 @@ def test_large_groups_give_the_same_list(spark, tmp_dir):
     con.execute(f"CREATE VIEW articles AS FROM read_parquet('{tmp_dir}/articles/*.parquet')")
     for limit, slot in ((200, 5000), (3, 7)):
         assert_same(related_articles(articles, group_limit=limit, slot_size=slot), con, RELATED_ARTICLES_SQL)
+
+
+def test_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(i, f"t{i}", " ".join(draw.choices("abcdefghijklmnop", k=7)), None, None, None, None, None) for i in range(60)]
+    articles = spark.createDataFrame(rows, SCHEMAS["articles"])
+    want = sorted(related_articles(articles).collect())
+    asked, moved = [], type(articles).repartition
+    monkeypatch.setattr(related, "TASK_ENTRIES", 50)
+    monkeypatch.setattr(type(articles), "repartition", lambda rows, n, *by: asked.append((n, by)) or moved(rows, n, *by))
+    assert sorted(related_articles(articles, slot_size=9).collect()) == want
+    assert min(n for n, by in asked if by) > 20
