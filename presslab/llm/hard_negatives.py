@@ -104,7 +104,9 @@ def tiles(anchors: DataFrame, candidates: DataFrame, by: list[str], choose, sche
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = anchors.select("*", own(down).alias("down"), each(across).alias("across"))
-    right = candidates.select("*", own(across).alias("across"), each(down).alias("down"))
+    # Columns of their own: where both sides come from one table, Spark drops those of one side once a caller selects fewer results.
+    own_columns = [F.col(c).alias(c) for c in candidates.columns]
+    right = candidates.select(*own_columns, own(across).alias("across"), each(down).alias("down"))
     place = [*by, "down", "across"]
     return left.groupBy(*place).cogroup(right.groupBy(*place)).applyInPandas(choose, schema)
 

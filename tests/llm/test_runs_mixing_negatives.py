@@ -124,6 +124,12 @@ def test_hard_negatives_equal_all_pairs(spark, monkeypatch, sizes):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_hard_negatives_can_be_counted(spark):
+    rows = spark.createDataFrame([(i, [1.0, i / 20], i % 2) for i in range(20)], "vec_id long, embedding array<double>, label int")
+    found = hard_negatives.hard_negatives(rows, F.col("id") % 5 == 0)
+    assert found.count() == len(found.collect()) > 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
