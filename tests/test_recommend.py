@@ -2,7 +2,8 @@
 
 import pytest
 
-from presslab.plans.rating_splits import read_set_files, tested_splits, write_set_files
+from presslab.plans import rating_splits
+from presslab.plans.rating_splits import read_set_files, write_set_files
 from presslab.plans.recommend import cross_validation, similar_movies
 from presslab.sources.tables import SCHEMAS
 
@@ -44,7 +45,7 @@ def test_unsorted_set_is_reported(spark, tmp_dir):
 
 def test_sets_move_each_rating_once(spark, tmp_dir, monkeypatch):
     rows = [(n, n % 7, n * 5 % 11, n % 5 + 1, n) for n in range(90)]
-    tested = tested_splits(spark.createDataFrame(rows, SCHEMAS["ratings"]))
+    tested = rating_splits.tested_splits(spark.createDataFrame(rows, SCHEMAS["ratings"]))
     moved, by_range = [], type(tested).repartitionByRange
     monkeypatch.setattr(type(tested), "repartitionByRange", lambda rows, *by: moved.append(rows.count()) or by_range(rows, *by))
     write_set_files(tested, f"{tmp_dir}/sets")
