@@ -22,6 +22,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ from presslab.session import scratch_path
 BETWEEN = " \t\r\n,[]\ufeff"
 FIELD = re.compile(r'\s*"([^"\\]*)"\s*:')
 FOLLOWS = re.compile(r'\s*(\}|,\s*")')
+SLICE = 256
+STORED = pa.schema([("path", pa.string()), ("start", pa.int64()), ("part", pa.string()), ("record", pa.string())])
+
+
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+    """The columns of ``SLICE`` rows at a time, so that few texts of a batch are Python objects at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE):
+            yield batch.slice(first, SLICE).to_pydict()
 
 
 def end_of_object(text: str) -> int:
@@ -95,7 +105,7 @@ def json_record_texts(spark: SparkSession, path: str, names: Iterable[str]) -> D
     """
     known = frozenset(names)
 
-    def split_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, current, opened = None, [], False
         found: list[tuple] = []
 
@@ -103,8 +113,13 @@ def json_record_texts(spark: SparkSession, path: str, names: Iterable[str]) -> D
             if current:
                 found.append((*place, "end" if opened else "start", "{".join(current)))
 
-        for batch in batches:
-            for path, start, piece in zip(batch["path"], batch["start"], batch["value"]):
+        def flushed() -> pa.RecordBatch:
+            rows = [dict(zip(STORED.names, row)) for row in found]
+            found.clear()
+            return pa.RecordBatch.from_pylist(rows, STORED)
+
+        for rows in in_slices(batches):
+            for path, start, piece in zip(rows["path"], rows["start"], rows["value"]):
                 if (path, start) != place:
                     close()
                     place, current, opened = (path, start), [], start == 0
@@ -118,10 +133,9 @@ def json_record_texts(spark: SparkSession, path: str, names: Iterable[str]) -> D
                         close()
                     current, opened = [], True
                 current.append(piece)
-            yield pd.DataFrame(found, columns=["path", "start", "part", "record"])
-            found = []
+            yield flushed()
         close()
-        yield pd.DataFrame(found, columns=["path", "start", "part", "record"])
+        yield flushed()
 
     def join_ranges(ends: pd.DataFrame) -> pd.DataFrame:
         texts: list[str] = []
@@ -136,7 +150,7 @@ def json_record_texts(spark: SparkSession, path: str, names: Iterable[str]) -> D
     pieces = spark.read.option("lineSep", "{").text(path).select(
         "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
     stored = scratch_path(spark, "json-records")
-    pieces.mapInPandas(split_ranges, "path string, start long, part string, record string").write.parquet(stored)
+    pieces.mapInArrow(split_ranges, "path string, start long, part string, record string").write.parquet(stored)
     parts = spark.read.parquet(stored)
     whole = parts.where("part = 'record'").select("path", "record")
     return whole.unionByName(parts.where("part <> 'record'").groupBy("path").applyInPandas(join_ranges, "path string, record string"))

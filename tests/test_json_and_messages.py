@@ -4,6 +4,9 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import DataFrame
+
+from presslab.sources import json_records
 from presslab.sources.articles_json import export_articles, read_articles_json, read_articles_jsonl, repair_article_store
 from presslab.sources.json_records import json_record_texts, split_json_records
 from presslab.sources.messages import decode_messages, message_faults
@@ -83,6 +86,20 @@ def test_records_across_byte_ranges(spark, tmp_dir):
     assert sorted(found) == sorted((name, json.dumps(r)) for name in ("lines", "array", "oined") for r in rows)
 
 
+def test_few_records_are_held_as_python_texts_at_once(spark, tmp_dir, monkeypatch):
+    def refused(*_):
+        raise AssertionError("a whole batch of texts became Python objects")
+
+    monkeypatch.setattr(DataFrame, "mapInPandas", refused)
+    rows = [{"a": i} for i in range(3 * json_records.SLICE + 1)]
+    with open(os.path.join(tmp_dir, "lines"), "w", encoding="utf-8") as f:
+        f.write("\n".join(map(json.dumps, rows)))
+    found = json_record_texts(spark, tmp_dir, ["a"])
+    assert sorted(json.loads(r["record"])["a"] for r in found.collect()) == [r["a"] for r in rows]
+    sizes = [len(part["record"]) for part in json_records.in_slices(found.select("record").toArrow().to_batches())]
+    assert sum(sizes) == len(rows) and max(sizes) <= json_records.SLICE
+
+
 def test_a_repaired_store_needs_no_repair(spark, tmp_dir):
     texts = [json.dumps(_as_json(r), ensure_ascii=False) for r in ROWS]
     os.mkdir(f"{tmp_dir}/crawl")
