@@ -133,8 +133,7 @@ class LexiconTokens(WordTokens):
     def word(self, word: str) -> list[int]:
         return [i for piece in WORD.findall(word) for i in self.piece(piece)]
 
-    def words(self, words: set[str]) -> list:
-        words = list(words)
+    def words(self, words: list[str]) -> list:
         if self.lexicon is None:
             return [self.word(" " + w) for w in words]
         number = find(self.lexicon, [w.encode() for w in words])

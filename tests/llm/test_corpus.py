@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from presslab.llm import chat, fingerprints, jaccard, lexicon_bpe, packing, passages, pii, quality, revisits, suffix_dedup
+from presslab.llm import chat, fingerprints, jaccard, lexicon_bpe, packing, passages, pii, quality, revisits, suffix_dedup, tokens
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, row string, id string"
@@ -138,6 +138,14 @@ def test_packing_holds_every_id_once(docs, texts):
         assert at == len(ids)
 
 
+def test_words_with_any_white_space_or_punctuation_equal_the_library(texts):
+    awkward = ["", " ", "a\x1cb c\x85d\u00a0e", "\u3000x  y\n\n", "it's it's' o'clock!?", "abc$$$ ABC_ a.b,", "e\u0301 \u0301e \u0130x", "x" * 99 + "...", "<|endoftext|> a<|endoftext|>"]
+    encoder = tokens.WordTokens(packing.word_tokenizer(), chars=40)
+    given = [*awkward, *texts]
+    found = [ids.tolist() for ids in encoder.encode(given)]
+    assert found == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in given]
+
+
 def test_window_cuts_cost_the_least():
     rng = random.Random(2)
     for _ in range(50):
