@@ -13,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -246,6 +247,16 @@ def test_passages_meet_a_document_that_holds_them_whole(spark):
     assert places == {(5, 30, 190, 4, 9, 169), (6, 150, 220, 6, 0, 70), (7, 10, 80, 6, 0, 70), (7, 170, 240, 6, 0, 70)}
 
 
+def test_repeated_seeds_are_not_stored_to_be_moved_again(spark, monkeypatch):
+    def refused(*_, **__):
+        raise AssertionError("seeds were written to files")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", refused)
+    rows = [(i, " ".join(words(random.Random(3), 60))) for i in range(3)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_doc_id"]) for r in found} == {(1, 0), (2, 0)}
+
+
 def test_passages_with_spread_changes_are_found(spark):
     rng = random.Random(7)
     rows, cases = [], []
