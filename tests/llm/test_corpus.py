@@ -224,7 +224,7 @@ def test_passages_near_each_other_are_judged_one_by_one(spark):
     rows = [(1, one + two), (2, one + words(rng, 300) + two), (3, one[:60] + words(rng, 200) + two[:60])]
     found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")).collect()
     places = {(r["doc_id"], r["start"], r["end"], r["other_start"], r["other_end"]) for r in found}
-    assert places == {(2, 0, 300, 0, 300), (2, 600, 900, 300, 600), (3, 0, 60, 0, 60), (3, 260, 320, 300, 360)}
+    assert places == {(2, 0, 300, 0, 300), (2, 600, 900, 300, 600), (3, 0, 60, 0, 60), (3, 260, 320, 300, 360), (3, 260, 320, 600, 660)}
 
 
 def test_dense_parts_equal_a_plain_search():
@@ -244,7 +244,8 @@ def test_passages_meet_a_document_that_holds_them_whole(spark):
             own + words(rng, 80) + own, words(rng, 10) + own + words(rng, 90) + own]
     found = passages.shared_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")).collect()
     places = {(r["doc_id"], r["start"], r["end"], r["other_doc_id"], r["other_start"], r["other_end"]) for r in found}
-    assert places == {(5, 30, 190, 4, 9, 169), (6, 150, 220, 6, 0, 70), (7, 10, 80, 6, 0, 70), (7, 170, 240, 6, 0, 70)}
+    assert places == {(5, 30, 190, 4, 9, 169), (6, 150, 220, 6, 0, 70), (7, 170, 240, 7, 10, 80),
+                      *((7, a, a + 70, 6, b, b + 70) for a in (10, 170) for b in (0, 150))}
 
 
 def test_repeated_seeds_are_not_stored_to_be_moved_again(spark, monkeypatch):
@@ -272,6 +273,35 @@ def test_passages_with_spread_changes_are_found(spark):
     assert share[6] > 0.9 and min(share[e] for e in (8, 10, 12, 20)) > 0.96, share
 
 
+def test_every_pair_of_different_texts_is_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_WORDS", 3000)
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    parts = [words(rng, 30) + passage[k:k + 20] + words(rng, 30) for k in range(0, 50, 5)]  # every run of words stands here first
+    changed = [[f"new{n}_{k}" if k % 10 == n else w for k, w in enumerate(passage)] for n in range(1, 9)]
+    rows = parts + [words(rng, rng.randrange(400)) + c + words(rng, 40) for c in changed]
+    rows += rows[-1:] * 3
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {(r["doc_id"], r["other_doc_id"]) for r in passages.shared_passages(docs).collect()}
+    assert found == {*((a, b) for a in range(10, 18) for b in range(10, a)), *((a, 17) for a in (18, 19, 20))}
+
+
+def test_passages_at_the_limit_of_similarity_are_found(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(150):
+        size = rng.randint(50, 100)
+        passage, changed = words(rng, size), []
+        gone = set(rng.sample(range(1, size - 1), size // 5))
+        for k, w in enumerate(passage):  # each change replaces, adds or leaves out a word
+            kind = rng.randrange(3) if k in gone else 3
+            changed += [[f"new{k}"], [w, f"new{k}"], [], [w]][kind]
+        rows += [words(rng, 40) + passage + words(rng, 40), words(rng, 40) + changed + words(rng, 40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    found = {(r["doc_id"], r["other_doc_id"]) for r in passages.shared_passages(docs).collect()}
+    assert found == {(i + 1, i) for i in range(0, len(rows), 2)}
+
+
 def test_chains_to_one_document_are_spread_over_groups(spark, monkeypatch):
     monkeypatch.setattr(passages, "GROUP_WORDS", 2000)
     chains = spark.createDataFrame([(i, 0, [5, 40], [i, i + 35]) for i in range(1, 301)], "id long, other long, here array<int>, there array<int>")
