@@ -286,6 +286,17 @@ def test_every_pair_of_different_texts_is_found(spark, monkeypatch):
     assert found == {*((a, b) for a in range(10, 18) for b in range(10, a)), *((a, 17) for a in (18, 19, 20))}
 
 
+def test_blocks_of_words_are_not_moved_for_each_pair(spark, monkeypatch, capsys):
+    monkeypatch.setattr(passages, "BLOCK_WORDS", 300)
+    rows = [(i, " ".join(words(random.Random(i), 100))) for i in range(20)]
+    passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).explain()
+    plan = capsys.readouterr().out.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    product = next(k for k, line in enumerate(plan) if "CartesianProduct" in line)
+    inputs = list(itertools.takewhile(lambda line: depth(line) > depth(plan[product]), plan[product + 1:]))
+    assert sum("ExistingRDD" in line for line in inputs) == 2 and not any("Exchange" in line for line in inputs)
+
+
 def test_passages_at_the_limit_of_similarity_are_found(spark):
     rng = random.Random(9)
     rows = []
